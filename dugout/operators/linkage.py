@@ -155,7 +155,9 @@ def link_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
 
     players has (playerID, fullName, in_people).  Players with in_people false only
     look up their ID by equal key and get no value totals.  Output: one row per
-    player with in_people, mlb_<tier>, bat_<tier>, pit_<tier> and name_candidates.
+    player with in_people, mlb_<tier>, bat_<tier>, pit_<tier>, name_candidates, and
+    bat_equal / pit_equal, the totals of the foreign ID equal to the playerID whether
+    or not the player is in people.
     """
     in_people = F.col("in_people")
     keys = F.array(
@@ -173,7 +175,9 @@ def link_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
     aggs = [pick("exact", "mlb").alias("mlb_exact"),
             pick("name", "mlb").alias("mlb_name"),
             pick("name", "id_candidates").alias("name_candidates"),
-            pick("truncated", "mlb").alias("mlb_truncated")]
+            pick("truncated", "mlb").alias("mlb_truncated"),
+            pick("exact", "bat").alias("bat_equal"),
+            pick("exact", "pit").alias("pit_equal")]
     for tier in WAR_TIERS:
         aggs.append(F.max(F.when((F.col("kind") == tier) & F.col("in_people"), F.col("bat"))).alias(f"bat_{tier}"))
         aggs.append(F.max(F.when((F.col("kind") == tier) & F.col("in_people"), F.col("pit"))).alias(f"pit_{tier}"))

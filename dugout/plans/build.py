@@ -242,15 +242,17 @@ class CareerBuild:
             .join(self.biography, "playerID", "left")
             .join(self.position_summary, "playerID", "left")
             .join(self.primary_team.select("playerID", "primaryTeam"), "playerID", "left")
-            .join(self.cascade.select("playerID", "mlbID", "WAR_bat", "WAR_pit"), "playerID", "left")
+            .join(self.cascade.select("playerID", "mlbID", "WAR_bat", "WAR_pit", "bat_equal", "pit_equal"),
+                  "playerID", "left")
             .join(self.allstars, "playerID", "left")
             .join(self.awards, "playerID", "left")
             .join(self.inductees.select("playerID", F.lit(True).alias("_hof")), "playerID", "left")
         )
 
     @cached_property
-    def pool_profiles(self) -> DataFrame:
-        """One 44-field profile per pool player (no two-way copies)."""
+    def pool_rows(self) -> DataFrame:
+        """One 44-field profile per pool player, plus the equal-ID value totals used by
+        the two-way copies."""
         a = self.assembled.withColumn(
             "WAR", linkage.role_value(F.col("role"), F.col("WAR_bat"), F.col("WAR_pit")))
         a = corrections.apply_overrides(a, self.id_corrections_frame(), "playerID", "mlbID").drop("corrected")
@@ -272,23 +274,26 @@ class CareerBuild:
             "hof": F.coalesce("_hof", F.lit(False)),
             "GS_pit": F.col("GS_pit"),
         }
-        return a.select(*[fields.get(c, F.col(c)).alias(c) for c in PROFILE_COLUMNS])
+        return a.select(*[fields.get(c, F.col(c)).alias(c) for c in PROFILE_COLUMNS],
+                        F.col("bat_equal").alias("_wb"), F.col("pit_equal").alias("_wp"))
+
+    @cached_property
+    def pool_profiles(self) -> DataFrame:
+        """One 44-field profile per pool player (no two-way copies)."""
+        return self.pool_rows.select(*PROFILE_COLUMNS)
 
     @cached_property
     def variants(self) -> DataFrame:
         """Opposite-role copies of listed two-way pool players, with variant_index."""
-        listed = self.two_way_frame()
-        base = self.pool_profiles.join(small_side(listed), F.col("id") == listed["playerID"], "inner")
-        totals = self.foreign_ids.select(
-            F.col("player_ID").alias("_pid"), F.col("WAR_bat").alias("_wb"), F.col("WAR_pit").alias("_wp"))
-        base = base.join(totals, base["id"] == totals["_pid"], "left")
+        listed = self.two_way_frame().withColumnRenamed("name", "_listed_name")
+        base = self.pool_rows.join(small_side(listed), F.col("id") == listed["playerID"], "inner")
         to_pitcher = F.col("role") == "position"
         out = []
         for c in PROFILE_COLUMNS:
             if c == "id":
                 e = F.concat(F.col("id"), F.lit("_alt"))
             elif c == "name":
-                e = listed["name"]
+                e = F.col("_listed_name")
             elif c == "role":
                 e = F.when(to_pitcher, F.lit("starter")).otherwise(F.lit("position"))
             elif c == "primaryPos":

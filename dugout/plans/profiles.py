@@ -52,12 +52,14 @@ def reports_dir(output_dir: str) -> str:
 def build_and_write(spark: SparkSession, base_dir: str, output_dir: str, rules: Rules | None = None) -> None:
     """Compute the profiles, write them as JSON lines, and write the reports beside them.
 
-    The per-player tables shared by the profile and the reports are persisted for the
-    duration of the job (memory, spilling to disk) and released afterwards.
+    The tables shared by the profile and the reports (the team-level fact aggregates,
+    the linkage result and the assembled pool) are persisted for the duration of the
+    job, in memory spilling to disk, and released afterwards; a lost executor's blocks
+    are recomputed from their lineage.
     """
     b = CareerBuild(spark, base_dir, rules)
-    shared = [b.assembled.persist(StorageLevel.MEMORY_AND_DISK),
-              b.cascade.persist(StorageLevel.MEMORY_AND_DISK)]
+    shared = [df.persist(StorageLevel.MEMORY_AND_DISK)
+              for df in (b.bat_levels, b.pit_levels, b.cascade, b.assembled)]
     try:
         files.write_json_lines(b.profiles.select(*schemas.PROFILE_COLUMNS), output_dir)
         reports = reports_dir(output_dir)
