@@ -94,19 +94,17 @@ def foreign_ids(bat_summary: DataFrame, pit_summary: DataFrame) -> DataFrame:
     )
 
 
-_NULL_LONG = F.lit(None).cast("long")
-_NULL_INT = F.lit(None).cast("int")
-_NULL_STR = F.lit(None).cast("string")
-_NULL_DBL = F.lit(None).cast("double")
+def _cand(kind: str, key: Column, id_src=None, id_line=None, id_mlb=None,
+          bat_pid=None, bat=None, pit_pid=None, pit=None) -> Column:
+    def typed(c, kind_name):
+        return (F.lit(None) if c is None else c).cast(kind_name)
 
-
-def _cand(kind: str, key: Column, id_src=_NULL_INT, id_line=_NULL_LONG, id_mlb=_NULL_LONG,
-          bat_pid=_NULL_STR, bat=_NULL_DBL, pit_pid=_NULL_STR, pit=_NULL_DBL) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"), key.alias("key"),
-        id_src.cast("int").alias("id_src"), id_line.cast("long").alias("id_line"),
-        id_mlb.cast("long").alias("id_mlb"),
-        bat_pid.alias("bat_pid"), bat.alias("bat"), pit_pid.alias("pit_pid"), pit.alias("pit"),
+        typed(id_src, "int").alias("id_src"), typed(id_line, "long").alias("id_line"),
+        typed(id_mlb, "long").alias("id_mlb"),
+        typed(bat_pid, "string").alias("bat_pid"), typed(bat, "double").alias("bat"),
+        typed(pit_pid, "string").alias("pit_pid"), typed(pit, "double").alias("pit"),
     )
 
 
