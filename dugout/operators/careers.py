@@ -108,6 +108,40 @@ def career_span(batting: DataFrame, pitching: DataFrame) -> DataFrame:
         F.min("yearID").alias("firstYear"), F.max("yearID").alias("lastYear"))
 
 
+def _span_side(bat: Column, pit: Column, bound: Column) -> Column:
+    """Which side reaches ``bound``: 'both', 'batting', 'pitching', or null without a bound."""
+    return (F.when(bound.isNull(), F.lit(None).cast("string"))
+            .when((bat == bound) & (pit == bound), F.lit("both"))
+            .when(bat == bound, F.lit("batting"))
+            .otherwise(F.lit("pitching")))
+
+
+def career_span_by_source(batting: DataFrame, pitching: DataFrame) -> DataFrame:
+    """First and last known season per playerID for batting and pitching separately,
+    the combined span, and which side sets each end of it.
+
+    One aggregate over the tagged union of both tables, so each is shuffled once and
+    combined map-side like career_span.
+    """
+    years = batting.select("playerID", "yearID", F.lit(True).alias("_bat")).unionByName(
+        pitching.select("playerID", "yearID", F.lit(False).alias("_bat")))
+    is_bat, year = F.col("_bat"), F.col("yearID")
+    agg = years.groupBy("playerID").agg(
+        F.min(F.when(is_bat, year)).alias("bat_first"),
+        F.max(F.when(is_bat, year)).alias("bat_last"),
+        F.min(F.when(~is_bat, year)).alias("pit_first"),
+        F.max(F.when(~is_bat, year)).alias("pit_last"),
+    )
+    first = F.least("bat_first", "pit_first")
+    last = F.greatest("bat_last", "pit_last")
+    return agg.select(
+        "playerID", "bat_first", "bat_last", "pit_first", "pit_last",
+        first.alias("firstYear"), last.alias("lastYear"),
+        _span_side(F.col("bat_first"), F.col("pit_first"), first).alias("first_from"),
+        _span_side(F.col("bat_last"), F.col("pit_last"), last).alias("last_from"),
+    )
+
+
 def season_batting_lines(batting: DataFrame) -> DataFrame:
     """Batting totals and average per (playerID, yearID), stints added up."""
     seasons = batting.where(F.col("yearID").isNotNull()).groupBy("playerID", "yearID").agg(

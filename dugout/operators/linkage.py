@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.numeric import round_binary_half_even
 from dugout.functions.text import norm_name, strip_id, trunc_id
+from dugout.session import small_side
 
 # Value totals are summed exactly as decimals, then reported as the nearest double.
 WAR_DECIMAL = "decimal(30,12)"
@@ -239,3 +240,19 @@ def role_value(role: Column, war_bat: Column, war_pit: Column) -> Column:
     one decimal by exact binary value.  Never the other side, never a sum."""
     raw = F.when(role.isin("starter", "reliever"), war_pit).otherwise(war_bat)
     return round_binary_half_even(raw, 1)
+
+
+def shared_external_ids(cascade: DataFrame) -> DataFrame:
+    """Players whose resolved external ID is also the resolved ID of another player:
+    (playerID, mlbID, tier, sharing), sharing being the number of players holding it.
+
+    One row per player rather than one list per ID: a name shared by many players (an
+    empty name, say) can hand one ID to a large share of them, and a per-ID list would
+    gather that whole group into one row.  The counts are an aggregate with a map-side
+    partial step; they are broadcast only when their estimated size is small, and
+    otherwise joined by a shuffle that adaptive execution can split on a hot ID.
+    """
+    resolved = cascade.where(F.col("mlbID").isNotNull()).select(
+        "playerID", "mlbID", F.col("id_tier").alias("tier"))
+    counts = resolved.groupBy("mlbID").agg(F.count(F.lit(1)).alias("sharing")).where(F.col("sharing") >= 2)
+    return resolved.join(small_side(counts), "mlbID", "inner").select("playerID", "mlbID", "tier", "sharing")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.text import norm_name, strip_id, trunc_id
-from dugout.operators import biography, careers, cohorts, corrections, honours, positions, quality, ranking, teams
+from dugout.operators import (biography, careers, cohorts, corrections, honours, linkage, positions, quality,
+                              ranking, teams)
 from dugout.plans.build import CareerBuild, Rules
 from dugout.session import work_dir
 from dugout.sources.tables import Tables, read_people, read_table
@@ -87,6 +88,12 @@ def career_span(spark: SparkSession, base_dir: str) -> DataFrame:
     return careers.career_span(t.batting, t.pitching)
 
 
+def career_span_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Span per side (batting, pitching), the combined span and the side setting each end."""
+    t = Tables(spark, base_dir)
+    return careers.career_span_by_source(t.batting, t.pitching)
+
+
 def season_batting_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return careers.season_batting_lines(Tables(spark, base_dir).batting).select(
         "playerID", "yearID", "G", "AB", "H", "HR", "BB", "BA")
@@ -167,6 +174,12 @@ def ambiguous_name_matches(spark: SparkSession, base_dir: str) -> DataFrame:
         "playerID", F.col("name_candidates").alias("candidates"), "mlbID")
 
 
+def linkage_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People players whose external ID, as resolved by the ID cascade, is shared with
+    other players, with the tier that assigned it and the number of players sharing it."""
+    return linkage.shared_external_ids(CareerBuild(spark, base_dir).people_cascade)
+
+
 def war_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     c = CareerBuild(spark, base_dir).people_cascade
     return c.select("playerID", F.col("bat_exact").alias("WAR_bat"), F.col("pit_exact").alias("WAR_pit"))

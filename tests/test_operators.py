@@ -214,3 +214,52 @@ def test_seeded_sample_is_stable_and_short_inputs_return_all(spark):
     first = [r.id for r in ranking.seeded_sample(big, 10, 42, "id").collect()]
     again = [r.id for r in ranking.seeded_sample(big.repartition(5), 10, 42, "id").collect()]
     assert len(set(first)) == 10 and first == again
+
+
+def test_span_by_source_reports_the_side_setting_each_end(spark):
+    batting = [{"playerID": "t", "yearID": 1990, "G": 1}, {"playerID": "t", "yearID": 2000, "G": 1},
+               {"playerID": "b", "yearID": 1991, "G": 1}, {"playerID": "b", "yearID": 1991, "G": 1},
+               {"playerID": "x", "yearID": 1995, "G": 1}, {"playerID": "x", "yearID": 2000, "G": 1},
+               {"playerID": "n", "yearID": None, "G": 1}]
+    pitching = [{"playerID": "t", "yearID": 1990, "G": 1, "IPouts": 0, "stint": 1},
+                {"playerID": "t", "yearID": 1998, "G": 1, "IPouts": 0, "stint": 1},
+                {"playerID": "x", "yearID": 1992, "G": 1, "IPouts": 0, "stint": 1},
+                {"playerID": "x", "yearID": 2000, "G": 1, "IPouts": 0, "stint": 1},
+                {"playerID": "p", "yearID": 1980, "G": 1, "IPouts": 0, "stint": 1},
+                {"playerID": "p", "yearID": None, "G": 1, "IPouts": 0, "stint": 1}]
+    got = {r.playerID: tuple(r)[1:] for r in careers.career_span_by_source(bat(spark, batting), pit(spark, pitching)).collect()}
+
+    def side(b, p, bound):
+        if bound is None:
+            return None
+        return "both" if b == bound == p else ("batting" if b == bound else "pitching")
+
+    expected = {}
+    for pid in {r["playerID"] for r in batting + pitching}:
+        by = [r["yearID"] for r in batting if r["playerID"] == pid and r["yearID"] is not None]
+        py = [r["yearID"] for r in pitching if r["playerID"] == pid and r["yearID"] is not None]
+        bf, bl = (min(by), max(by)) if by else (None, None)
+        pf, pl = (min(py), max(py)) if py else (None, None)
+        first = min(by + py) if by + py else None
+        last = max(by + py) if by + py else None
+        expected[pid] = (bf, bl, pf, pl, first, last, side(bf, pf, first), side(bl, pl, last))
+    assert got == expected
+    assert got["t"][6:] == ("both", "batting") and got["x"][6:] == ("pitching", "both")
+    assert got["n"] == (None,) * 8
+
+
+def test_shared_external_ids_lists_every_holder(spark):
+    rows = [("a", 1, "exact"), ("b", 1, "name"), ("c", 2, "exact"), ("d", None, None),
+            ("e", 3, "truncated"), ("f", 3, "name"), ("g", 3, "name")]
+    # A hot ID: many players with the same empty name all resolve to one namesake's ID.
+    rows += [(f"h{i:03d}", 9, "name") for i in range(300)]
+    cascade = spark.createDataFrame(rows, "playerID string, mlbID long, id_tier string")
+    got = {r.playerID: (r.mlbID, r.tier, r.sharing) for r in linkage.shared_external_ids(cascade).collect()}
+    holders = {}
+    for pid, mlb, _ in rows:
+        if mlb is not None:
+            holders.setdefault(mlb, []).append(pid)
+    expected = {pid: (mlb, tier, len(holders[mlb])) for pid, mlb, tier in rows
+                if mlb is not None and len(holders[mlb]) >= 2}
+    assert got == expected
+    assert "c" not in got and got["h000"] == (9, "name", 300)
