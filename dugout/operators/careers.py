@@ -35,7 +35,7 @@ def team_level(facts: DataFrame, measures: dict[str, str]) -> DataFrame:
 
     This is the one aggregate a profile build takes over each fact table: career
     totals, career span, team tenure and team flags are all re-aggregated from it, so
-    each fact table is scanned and shuffled once.
+    each fact table is scanned and its raw rows shuffled once.
     """
     return facts.groupBy(
         "playerID", "teamID", placeable(facts).alias("placeable")
@@ -46,18 +46,6 @@ def team_level(facts: DataFrame, measures: dict[str, str]) -> DataFrame:
     )
 
 
-def totals_from_team_level(levels: DataFrame, measures: dict[str, str], flag: str | None = None) -> DataFrame:
-    """Career sums and span per playerID from a team_level table; with ``flag``, also
-    ``flagged``, true when any of the player's rows has that flag set."""
-    extra = [F.bool_or(flag).alias("flagged")] if flag else []
-    return levels.groupBy("playerID").agg(
-        *[F.sum(out).alias(out) for out in measures],
-        F.min("minYear").alias("firstYear"),
-        F.max("maxYear").alias("lastYear"),
-        *extra,
-    )
-
-
 def career_totals(facts: DataFrame, measures: dict[str, str]) -> DataFrame:
     """Career sums per playerID over all rows, repeats included; nulls add 0."""
     return facts.groupBy("playerID").agg(*[sum0(src).alias(out) for out, src in measures.items()])

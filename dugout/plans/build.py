@@ -68,42 +68,34 @@ class CareerBuild:
         levels = careers.team_level(self.t.pitching, careers.PITCHING_MEASURES)
         return teams.flag_team_rows(levels, self.t.flagged_teams)
 
-    @cached_property
-    def bat_totals(self) -> DataFrame:
-        return careers.totals_from_team_level(self.bat_levels, careers.BATTING_MEASURES, flag="_flagged")
-
-    @cached_property
-    def pit_totals(self) -> DataFrame:
-        return careers.totals_from_team_level(self.pit_levels, careers.PITCHING_MEASURES, flag="_flagged")
-
     @cached_property
     def careers(self) -> DataFrame:
         """One row per player with batting or pitching rows: batting line, pitching
         line, span, league flag and role (null when the player does not qualify).
 
-        Both sides are aggregated by playerID, so this outer join is co-partitioned.
+        One aggregate over the batting and pitching team-level rows together: the
+        result is hash-partitioned by playerID, so the joins that attach the feature
+        tables need no further shuffle of the pool side.  A side's sums are null when
+        the player has no rows on that side.
         """
         r = self.rules
-        bat = careers.with_batting_rates(self.bat_totals).select(
-            "playerID", *[F.col(c) for c in careers.BATTING_LINE_COLUMNS[1:]],
-            F.col("firstYear").alias("_fb"), F.col("lastYear").alias("_lb"), F.col("flagged").alias("_flb"),
-            F.lit(True).alias("_has_bat"))
-        pit = careers.with_pitching_rates(self.pit_totals).select(
-            "playerID", *[F.col(c) for c in careers.PITCHING_LINE_COLUMNS[1:]],
-            F.col("firstYear").alias("_fp"), F.col("lastYear").alias("_lp"), F.col("flagged").alias("_flp"))
-        j = bat.join(pit, "playerID", "full")
+        sides = self.bat_levels.withColumn("_bat", F.lit(True)).unionByName(
+            self.pit_levels.withColumn("_bat", F.lit(False)), allowMissingColumns=True)
+        totals = sides.groupBy("playerID").agg(
+            *[F.sum(c).alias(c) for c in [*careers.BATTING_MEASURES, *careers.PITCHING_MEASURES]],
+            F.min("minYear").alias("firstYear"),
+            F.max("maxYear").alias("lastYear"),
+            F.coalesce(F.bool_or("_flagged"), F.lit(False)).alias("flagged"),
+        )
+        lines = careers.with_pitching_rates(careers.with_batting_rates(totals))
         role = F.coalesce(
             cohorts.pitcher_role(F.col("G_pit"), F.col("GS_pit"), r.starter_rate, r.min_starts,
                                  r.min_relief_games),
             F.when(F.col("G") >= r.min_batting_games, F.lit("position")),
         )
-        return j.select(
-            "*",
-            F.least("_fb", "_fp").alias("firstYear"),
-            F.greatest("_lb", "_lp").alias("lastYear"),
-            (F.coalesce("_flb", F.lit(False)) | F.coalesce("_flp", F.lit(False))).alias("flagged"),
-            role.alias("role"),
-        ).drop("_fb", "_fp", "_lb", "_lp", "_flb", "_flp")
+        return lines.select(
+            "playerID", *careers.BATTING_LINE_COLUMNS[1:], *careers.PITCHING_LINE_COLUMNS[1:],
+            "firstYear", "lastYear", "flagged", role.alias("role"))
 
     @cached_property
     def pool(self) -> DataFrame:
