@@ -67,11 +67,13 @@ def touched_players(new_rows: list[DataFrame]) -> DataFrame:
 
 
 def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched: DataFrame,
-                    rules: Rules | None = None) -> None:
+                    rules: Rules | None = None, version: int | None = None) -> None:
     """Bring the stored table to the profiles of ``full`` for the touched players.
 
     full: the complete inputs after the new rows arrived; touched: (playerID) of the
-    players with new rows.
+    players with new rows; version: the version to write (default: one past the
+    latest).  Writing a given version again replaces it, which makes an update that
+    is retried under the same version idempotent.
     """
     restricted = {
         name: getattr(full, name).join(touched, "playerID", "left_semi") for name in PER_PLAYER_TABLES
@@ -83,4 +85,4 @@ def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched:
     gone = before.join(fresh.select("id"), "id", "left_anti").select(
         *[F.col(c) for c in PROFILE_COLUMNS], "owner")
     rows = fresh.withColumn("deleted", F.lit(False)).unionByName(gone.withColumn("deleted", F.lit(True)))
-    _write_version(rows, table_dir, latest_version(spark, table_dir) + 1)
+    _write_version(rows, table_dir, latest_version(spark, table_dir) + 1 if version is None else version)
