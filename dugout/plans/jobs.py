@@ -339,16 +339,18 @@ def pool_honours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- data quality -----------------------------------------------------------------------
 def orphan_fact_rows(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Fact rows whose player has no people row: counted per table and player, and the
-    rows themselves written to a quarantine table."""
+    """Fact rows whose player has no people row: the rows themselves are written to a
+    quarantine table per source, and the counts per table and player are taken from
+    what was written, so each fact table is anti-joined once."""
     t = Tables(spark, base_dir)
     sources = ["batting", "pitching", "fielding", "awards_players", "allstar_full", "hall_of_fame"]
     people = read_table(spark, base_dir, "people")
-    known = people.select("playerID").distinct()
     target = quarantine_dir or work_dir(spark, "quarantine/orphan_rows")
-    for name in sources:
-        getattr(t, name).join(known, "playerID", "left_anti").write.mode("overwrite").parquet(f"{target}/{name}")
-    return quality.orphan_counts(quality.orphan_rows({n: getattr(t, n) for n in sources}, people))
+    orphans = quality.orphan_rows_by_source({n: getattr(t, n) for n in sources}, people)
+    for name, rows in orphans.items():
+        rows.write.mode("overwrite").parquet(f"{target}/{name}")
+    written = {name: spark.read.schema(getattr(t, name).schema).parquet(f"{target}/{name}") for name in sources}
+    return quality.orphan_counts(quality.tagged_players(written))
 
 
 def duplicate_people_ids(spark: SparkSession, base_dir: str) -> DataFrame:
