@@ -149,6 +149,22 @@ def tier_candidates(fids: DataFrame) -> DataFrame:
     )
 
 
+def match_keys(expanded: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Inner equi-join of player keys to candidates on (kind, key), with the empty key
+    kept out of the shuffle.
+
+    Every player without a name (or whose ID strips to nothing) has the empty key, and
+    that can be a large share of all players.  Candidates are unique per (kind, key), so
+    the candidates of the empty key are at most one row per kind, four rows: that side is
+    broadcast and the empty-key players are matched where they are.  All other keys
+    are joined by a shuffle, where adaptive execution can still split a hot name.
+    """
+    empty = F.col("key") == ""
+    hot = expanded.where(empty).join(F.broadcast(candidates.where(empty)), ["kind", "key"], "inner")
+    rest = expanded.where(~empty).join(candidates.where(~empty), ["kind", "key"], "inner")
+    return hot.unionByName(rest)
+
+
 def link_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate values of every tier for each player.
 
@@ -166,7 +182,7 @@ def link_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
         F.struct(F.lit("truncated").alias("kind"), F.when(in_people, trunc_id(F.col("playerID"))).alias("key")),
     )
     expanded = players.select("playerID", "in_people", F.inline(keys)).where(F.col("key").isNotNull())
-    matched = expanded.join(candidates, ["kind", "key"], "inner")
+    matched = match_keys(expanded, candidates)
 
     def pick(kind: str, col: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(col)))

@@ -263,3 +263,21 @@ def test_shared_external_ids_lists_every_holder(spark):
                 if mlb is not None and len(holders[mlb]) >= 2}
     assert got == expected
     assert "c" not in got and got["h000"] == (9, "name", 300)
+
+
+def test_empty_key_players_match_through_the_bounded_broadcast(spark):
+    # Many players share the empty key; candidates are unique per (kind, key).
+    players = [(f"p{i:03d}", True, "name", "") for i in range(200)]
+    players += [("a", True, "name", "ann lee"), ("b", False, "exact", "b"), ("c", True, "name", "nobody"),
+                ("d", True, "stripped", "")]
+    cands = [("name", "", 7, 3, None, None), ("name", "ann lee", 8, 1, 1.5, None),
+             ("exact", "b", 9, 1, None, 2.0), ("exact", "", 10, 1, None, None)]
+    expanded = spark.createDataFrame(players, "playerID string, in_people boolean, kind string, key string")
+    candidates = spark.createDataFrame(
+        cands, "kind string, key string, mlb long, id_candidates long, bat double, pit double")
+    got = linkage.match_keys(expanded, candidates)
+    cols = ["playerID", "in_people", "kind", "key", "mlb", "id_candidates", "bat", "pit"]
+    brute = sorted((p[0], p[1], p[2], p[3], *c[2:]) for p in players for c in cands if (p[2], p[3]) == c[:2])
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == brute
+    assert len(brute) == 202
+    assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
