@@ -1,10 +1,13 @@
 """Sources and sinks: CSV ingest, JSON-lines export with explicit nulls, read back."""
 
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dugout.plans import profiles as profile_jobs
+from dugout.plans.build import CareerBuild
 from dugout.sources import files, schemas
 
 
@@ -65,3 +68,22 @@ def test_export_round_trip_equals_built_profiles(spark, data_dir, scratch):
     assert len(ids) == len(set(ids))
     report = spark.read.json(profile_jobs.reports_dir(out) + "/pool_summary").first()
     assert report.exported == len(a)
+
+
+def test_rebuild_after_an_interrupted_write_equals_one_clean_run(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "profiles")
+    # A write that fails part-way through its job stands in for an interrupted run.
+    failing = spark.range(200).repartition(4).select(
+        F.when(F.col("id") == 57, F.raise_error(F.lit("interrupted for the test"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        failing.write.mode("overwrite").json(out)
+    # A stale part file from an older run; the row is made up for the test.
+    os.makedirs(out, exist_ok=True)
+    with open(os.path.join(out, "part-99999-stale.json"), "w", encoding="utf-8") as f:
+        f.write(json.dumps({"id": "stale01", "role": "position", "mlbID": 1, "WAR": 1.0}) + "\n")
+
+    got = sorted(tuple(r) for r in profile_jobs.profile_rebuild_restart(spark, base, out).collect())
+    want = sorted(tuple(r) for r in CareerBuild(spark, base).profiles.select("id", "role", "mlbID", "WAR").collect())
+    assert got == want
+    assert all(r[0] != "stale01" for r in got)
