@@ -30,14 +30,23 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 
 def estimated_bytes(df: DataFrame) -> int:
     """Size of df as the optimizer estimates it from file and relation statistics
-    (no job is run).  For a Parquet scan it is derived from the files' sizes, for a
-    local list from the rows themselves."""
+    (no job is run).  For a Parquet scan it is derived from the files' sizes.  A frame
+    made from a Python list carries no statistics and estimates as unknown (the largest
+    long), so it never passes the check."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+# Allowance for decompression.  A scan's estimate is its compressed file size, and
+# dictionary- and run-length-encoded Parquet columns, text above all, can decode to
+# several times that in memory.  The estimate is multiplied by this factor before it is
+# compared, so a side passes only if even a tenfold expansion stays under the limit.
+DECOMPRESSION_ALLOWANCE = 10
+
+
 def is_bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """True when the estimated size of df is at most max_bytes."""
-    return estimated_bytes(df) <= max_bytes
+    """True when the estimated size of df, allowing for decompression, is at most
+    max_bytes."""
+    return estimated_bytes(df) * DECOMPRESSION_ALLOWANCE <= max_bytes
 
 
 def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
