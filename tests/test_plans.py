@@ -3,6 +3,10 @@ without a partition key over fact data, filters and columns pushed to the scans.
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from dugout.operators import careers
 from dugout.plans import jobs
 from dugout.plans.build import CareerBuild
 
@@ -35,3 +39,25 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_statistics_equal_the_direct_career_lines(spark, data_dir, folder):
+    """The profile build takes its totals from team-level aggregates; they must equal
+    the career lines and span aggregated straight from the fact rows."""
+    base = os.path.join(data_dir, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    profiles = CareerBuild(spark, base).pool_profiles
+    direct = [
+        (jobs.career_batting_lines(spark, base), careers.BATTING_LINE_COLUMNS[1:]),
+        (jobs.career_pitching_lines(spark, base), careers.PITCHING_LINE_COLUMNS[1:]),
+        (jobs.career_span(spark, base), ["firstYear", "lastYear"]),
+    ]
+    for lines, columns in direct:
+        shared = [c for c in columns if c in profiles.columns]
+        assert shared
+        mine = profiles.select(F.col("id").alias("playerID"), *shared)
+        theirs = profiles.select(F.col("id").alias("playerID")).join(lines.select("playerID", *shared), "playerID", "left")
+        assert mine.exceptAll(theirs).count() == 0
+        assert theirs.exceptAll(mine).count() == 0
