@@ -10,6 +10,8 @@
   interrupted write leaves no partial rows for readers, and the next run overwrites
   the location completely.
 * ``read_json_lines`` reads such output back with a declared schema.
+* ``path_exists`` and ``is_file`` ask the path's own file system (local, HDFS or an
+  object store, through Hadoop), not the machine running the driver.
 """
 
 from __future__ import annotations
@@ -61,9 +63,27 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     )
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a file rather than a folder."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read JSON lines written by write_json_lines with a declared schema."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-__all__ = ["NULL_TOKENS", "read_csv_table", "read_json_lines", "write_json_lines"]
+__all__ = ["NULL_TOKENS", "is_file", "path_exists", "read_csv_table", "read_json_lines", "write_json_lines"]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dugout.functions.numeric import div_or_null, round_scaled_half_even, sum0
 from dugout.session import work_dir
+from dugout.sources.files import is_file
 from dugout.sources.schemas import BATTING
 from dugout.sources.tables import table_path
 
@@ -44,19 +45,12 @@ def store_batch(totals_dir: str):
     return write
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def run_stream(spark: SparkSession, source: str, checkpoint_dir: str, totals_dir: str,
                max_files_per_trigger: int = 1) -> None:
     """Consume every file now available at ``source`` (a folder of Parquet files, or
     one Parquet file) and stop."""
     reader = spark.readStream.schema(BATTING).option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, source):
+    if is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:

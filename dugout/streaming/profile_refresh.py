@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dugout.plans.build import CareerBuild, Rules
 from dugout.plans.upsert import create_profile_table, current_profiles, upsert_profiles
+from dugout.sources.files import path_exists
 from dugout.sources.schemas import BATTING, FIELDING, PITCHING
 from dugout.sources.tables import Tables
 
@@ -67,12 +68,6 @@ def with_arrivals(spark: SparkSession, base: Tables, arrived: DataFrame) -> Tabl
     return Tables(spark, base.base_dir, {**base.overrides, **facts})
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def refresh_batch(base: Tables, arrived_dir: str, table_dir: str, rules: Rules | None = None):
     """foreachBatch function: store the batch's rows, then update the touched profiles."""
 
@@ -104,7 +99,7 @@ def refresh_profiles(spark: SparkSession, base: Tables, source_dir: str, state_d
     the same ``state_dir`` picks up only files that arrived since the last run.
     """
     table_dir = f"{state_dir}/profiles"
-    if not _path_exists(spark, f"{table_dir}/version=0"):
+    if not path_exists(spark, f"{table_dir}/version=0"):
         create_profile_table(CareerBuild(spark, base.base_dir, rules, tables=base), table_dir)
     stream = (
         spark.readStream.schema(SEASON_ROWS)
