@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dugout.plans.build import CareerBuild, Rules
 from dugout.plans.upsert import create_profile_table, current_profiles, upsert_profiles
@@ -44,6 +44,8 @@ def _season_row_schema() -> StructType:
 # Schema of the stream: the fact tag, then every column of batting, pitching and
 # fielding once (a name shared by several tables has the same type in each).
 SEASON_ROWS = _season_row_schema()
+# Schema of the arrived rows table: the stream's rows and the micro-batch that stored them.
+ARRIVED_ROWS = StructType([*SEASON_ROWS.fields, StructField("batch_id", LongType(), True)])
 
 
 def as_season_rows(fact: str, rows: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def refresh_batch(base: Tables, arrived_dir: str, table_dir: str, rules: Rules |
             .partitionBy("batch_id")
             .parquet(arrived_dir)
         )
-        stored = spark.read.parquet(arrived_dir)
+        if not path_exists(spark, arrived_dir):
+            return  # only empty batches so far: nothing arrived, nothing to update
+        stored = spark.read.schema(ARRIVED_ROWS).parquet(arrived_dir)
         arrived = stored.where(F.col("batch_id") <= batch_id)
         touched = stored.where(F.col("batch_id") == batch_id).select("playerID").distinct()
         upsert_profiles(spark, table_dir, with_arrivals(spark, base, arrived), touched, rules,

@@ -1,5 +1,5 @@
 """Streaming totals survive restarts; the stored profile table equals a clean build
-after an update by key."""
+after an update by key; the streaming profile refresh copes with an empty first file."""
 
 import os
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from dugout.operators import careers
 from dugout.plans.build import CareerBuild
 from dugout.plans.upsert import create_profile_table, current_profiles, touched_players, upsert_profiles
+from dugout.sources.schemas import PROFILE_COLUMNS
 from dugout.sources.tables import Tables, read_table
 from dugout.streaming.career_batting import current_totals, run_stream
+from dugout.streaming.profile_refresh import SEASON_ROWS, refresh_profiles
 
 
 def test_stream_restart_neither_loses_nor_double_counts(spark, data_dir, scratch):
@@ -53,3 +55,13 @@ def test_upsert_by_key_equals_clean_build(spark, data_dir, scratch):
     got = current_profiles(spark, table).drop("owner")
     want = CareerBuild(spark, base).profiles
     assert sorted(tuple(r) for r in got.select(*want.columns).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_profile_refresh_survives_an_empty_first_file(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    source = os.path.join(scratch, "arriving")
+    spark.createDataFrame([], SEASON_ROWS).write.parquet(source)
+    got = refresh_profiles(spark, Tables(spark, base), source, os.path.join(scratch, "state"))
+    cols = [*PROFILE_COLUMNS, "owner"]
+    want = CareerBuild(spark, base).owned_profiles
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
