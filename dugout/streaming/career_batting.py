@@ -15,14 +15,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dugout.functions.numeric import div_or_null, round_scaled_half_even, sum0
 from dugout.session import work_dir
-from dugout.sources.files import is_file
+from dugout.sources.files import is_file, path_exists
 from dugout.sources.schemas import BATTING
 from dugout.sources.tables import table_path
 
 MEASURES = ["G", "AB", "H", "HR", "BB", "HBP", "SF", "SH"]
+# Schema of the stored totals table: the running sums and the micro-batch that wrote them.
+TOTALS = StructType([StructField("playerID", StringType(), True),
+                     *[StructField(c, LongType(), True) for c in MEASURES],
+                     StructField("batch_id", LongType(), True)])
 
 
 def running_totals(batting_stream: DataFrame) -> DataFrame:
@@ -66,8 +71,12 @@ def run_stream(spark: SparkSession, source: str, checkpoint_dir: str, totals_dir
 
 
 def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """Latest stored totals per player with PA and BA."""
-    stored = spark.read.parquet(totals_dir)
+    """Latest stored totals per player with PA and BA (no rows before the first
+    non-empty micro-batch)."""
+    if path_exists(spark, totals_dir):
+        stored = spark.read.schema(TOTALS).parquet(totals_dir)
+    else:
+        stored = spark.createDataFrame([], TOTALS)
     latest = stored.groupBy("playerID").agg(
         F.max_by(F.struct(*MEASURES), "batch_id").alias("_t")).select("playerID", "_t.*")
     return latest.select(

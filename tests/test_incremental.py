@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dugout.operators import careers
 from dugout.plans.build import CareerBuild
 from dugout.plans.upsert import create_profile_table, current_profiles, touched_players, upsert_profiles
+from dugout.sources import schemas
 from dugout.sources.schemas import PROFILE_COLUMNS
 from dugout.sources.tables import Tables, read_table
 from dugout.streaming.career_batting import current_totals, run_stream
@@ -65,3 +66,14 @@ def test_profile_refresh_survives_an_empty_first_file(spark, data_dir, scratch):
     cols = [*PROFILE_COLUMNS, "owner"]
     want = CareerBuild(spark, base).owned_profiles
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, want.select(*cols).collect()))
+
+
+def test_stream_of_empty_files_gives_no_totals(spark, scratch):
+    source = os.path.join(scratch, "incoming")
+    spark.createDataFrame([], schemas.BATTING).write.parquet(source)
+    totals = os.path.join(scratch, "totals")
+    assert current_totals(spark, totals).count() == 0
+    run_stream(spark, source, os.path.join(scratch, "ck"), totals)
+    got = current_totals(spark, totals)
+    assert got.columns == ["playerID", "G", "AB", "H", "HR", "PA", "BA"]
+    assert got.count() == 0
