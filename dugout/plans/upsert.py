@@ -17,11 +17,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from dugout.plans.build import CareerBuild, Rules
-from dugout.sources.schemas import PROFILE_COLUMNS
+from dugout.sources.schemas import PROFILE, PROFILE_COLUMNS
 from dugout.sources.tables import Tables
 
+# Schema of the stored table: a profile, the pool player it belongs to, the deletion
+# marker and the version (partition) that wrote it.
+STORED = StructType([*PROFILE.fields, StructField("owner", StringType(), True),
+                     StructField("deleted", BooleanType(), True), StructField("version", LongType(), True)])
+
 PER_PLAYER_TABLES = ["people", "batting", "pitching", "fielding", "awards_players", "allstar_full",
                      "hall_of_fame"]
 
@@ -37,7 +43,7 @@ def _write_version(rows: DataFrame, table_dir: str, version: int) -> None:
 
 
 def stored_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    return spark.read.schema(STORED).parquet(table_dir)
 
 
 def current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -54,7 +60,9 @@ def create_profile_table(build: CareerBuild, table_dir: str) -> None:
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int:
-    return stored_versions(spark, table_dir).agg(F.max("version")).first()[0]
+    """The highest stored version; 0 when no version holds rows (an empty first build)."""
+    latest = stored_versions(spark, table_dir).agg(F.max("version")).first()[0]
+    return 0 if latest is None else latest
 
 
 def touched_players(new_rows: list[DataFrame]) -> DataFrame:

@@ -1,12 +1,12 @@
 """Streaming totals survive restarts; the stored profile table equals a clean build
-after an update by key; the streaming profile refresh copes with an empty first file."""
+after an update by key; empty inputs (first files, pools) leave readable, empty tables."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from dugout.operators import careers
-from dugout.plans.build import CareerBuild
+from dugout.plans.build import CareerBuild, Rules
 from dugout.plans.upsert import create_profile_table, current_profiles, touched_players, upsert_profiles
 from dugout.sources import schemas
 from dugout.sources.schemas import PROFILE_COLUMNS
@@ -77,3 +77,14 @@ def test_stream_of_empty_files_gives_no_totals(spark, scratch):
     got = current_totals(spark, totals)
     assert got.columns == ["playerID", "G", "AB", "H", "HR", "PA", "BA"]
     assert got.count() == 0
+
+
+def test_profile_table_with_an_empty_pool(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    nobody = Rules(min_batting_games=10**9, min_starts=10**9, min_relief_games=10**9)
+    table = os.path.join(scratch, "profiles")
+    create_profile_table(CareerBuild(spark, base, nobody), table)
+    assert current_profiles(spark, table).count() == 0
+    touched = read_table(spark, base, "batting").select("playerID").distinct()
+    upsert_profiles(spark, table, Tables(spark, base), touched, nobody)
+    assert current_profiles(spark, table).count() == 0
