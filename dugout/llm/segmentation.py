@@ -192,7 +192,9 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
         before = np.cumsum(steps) - steps
         end = int(np.searchsorted(-before, NEGLIGIBLE - before[begin]))  # the chances fall along the path
         rest = -np.expm1(steps[begin:end])
-        rest[0] = max(1 - np.exp(lattice.log_chance[list(taken)]).sum(), 0) if len(taken) < np.diff(lattice.opens[(r := _rank(lattice, path[begin])) : r + 2])[0] else 0
+        rank = _rank(lattice, path[begin])
+        others = lattice.opens[rank + 1] - lattice.opens[rank] - len(taken)
+        rest[0] = max(1 - np.exp(lattice.log_chance[list(taken)]).sum(), 0) if others else 0
         open_places = np.flatnonzero(rest > 1e-12)
         noise = uniform(key + _PLACE * (open_places + begin + 1).astype(np.uint64) + np.uint64((len(samples) + 1) << 40))
         perturbed = before[begin:end][open_places] + np.log(rest[open_places]) - np.log(-np.log(noise))
@@ -212,10 +214,10 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
         arcs, begins = fresh[len(samples)]
         path = samples[parent][0]
         rank = _rank(lattice, path[place])
-        others = np.setdiff1d(np.arange(lattice.opens[rank], lattice.opens[rank + 1]), taken)
+        others = [arc for arc in range(lattice.opens[rank], lattice.opens[rank + 1]) if arc not in taken]
         chance = np.cumsum(np.exp(lattice.log_chance[others]))
         draws = uniform(key + np.arange(1, 3, dtype=np.uint64) + np.uint64((len(samples) + 1) << 50))
-        turn = [int(others[min(np.searchsorted(chance, draws[0] * chance[-1]), len(others) - 1)])]
+        turn = [others[min(int(np.searchsorted(chance, draws[0] * chance[-1])), len(others) - 1)]]
         while (rank := lattice.rank[lattice.target[turn[-1]]]) >= 0:
             draws = uniform(draws.view(np.uint64))
             turn.append(int(np.searchsorted(lattice.reach, rank + draws[0])))
