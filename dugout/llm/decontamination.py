@@ -25,7 +25,7 @@ class Seeds(NamedTuple):
     ids: list  # of the items
     words: list[np.ndarray]  # of each item
     grams: np.ndarray  # distinct n-grams, ascending
-    use: np.ndarray  # n-gram number, item number and place in the item, one row for each seed
+    use: np.ndarray  # n-gram number, item number and place in the item; in find_items by n-gram number
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str, limit: int = BLOCK_CHARS) -> Iterator[list[Row]]:
@@ -63,6 +63,7 @@ def rarest_seeds(seeds: Seeds, frequency: np.ndarray) -> Seeds:
     items, first, count = np.unique(use[:, 1], return_index=True, return_counts=True)
     rank = np.arange(len(use)) - np.repeat(first, count)
     use = use[rank < np.repeat((count + 1) // 2, count)]
+    use = use[np.argsort(use[:, 0], kind="stable")]
     kept, number = np.unique(use[:, 0], return_inverse=True)
     return seeds._replace(grams=seeds.grams[kept], use=np.column_stack([number, use[:, 1:]]))
 
