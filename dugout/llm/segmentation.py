@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from dugout.llm.words import CHUNK_BYTES, Texts, mixed, span_hashes, text_chunks
@@ -330,4 +331,4 @@ def decoded_texts(encoded: DataFrame, model: str, pieces_col: str = "pieces") ->
             texts = [decode_pieces(np.asarray(p.values), vocabulary).decode(errors="replace") if p.is_valid else None for p in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
-    return own.mapInArrow(decode, own.schema.add("text", "string"))
+    return own.mapInArrow(decode, StructType([*own.schema.fields, StructField("text", StringType())]))

@@ -36,6 +36,8 @@ SPACED_CHARACTERS = 4
 
 _LEET_BYTES = np.zeros(256, bool)
 _LEET_BYTES[list("".join(LEET).encode())] = True
+_SYMBOLS = _LEET_BYTES.copy()
+_SYMBOLS[48:58] = False
 _SEPARATORS = np.zeros(256, bool)
 _SEPARATORS[list(b" .*_-")] = True
 #: Leet characters are part of a written word, all other punctuation parts words.
@@ -109,6 +111,8 @@ def disguised_spans(texts: Texts) -> np.ndarray:
     equal = np.flatnonzero(letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
     marked = np.unique(np.searchsorted(words.starts, np.r_[leet, equal], "right") - 1)
     whole = np.column_stack([words.starts[marked], words.ends[marked]])
+    while len(tail := np.flatnonzero(_SYMBOLS[data[whole[:, 1] - 1]])):
+        whole[tail, 1] -= 1  # punctuation after the word
 
     single = words.ends - words.starts == 1
     linked = single[:-1] & single[1:] & (words.starts[1:] - words.ends[:-1] == 1) & _SEPARATORS[data[words.ends[:-1]]]
