@@ -168,8 +168,9 @@ def match_keys(expanded: DataFrame, candidates: DataFrame) -> DataFrame:
 def link_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidate values of every tier for each player.
 
-    players has (playerID, fullName, in_people).  Players with in_people false only
-    look up their ID by equal key and get no value totals.  Output: one row per
+    players has (playerID, fullName, in_people).  Players with in_people false look up
+    their ID by equal key only; their value totals pass all tiers, with '' as the name.
+    Output: one row per
     player with in_people, mlb_<tier>, bat_<tier>, pit_<tier>, name_candidates, and
     bat_equal / pit_equal, the totals of the foreign ID equal to the playerID whether
     or not the player is in people.
@@ -177,9 +178,9 @@ def link_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
     in_people = F.col("in_people")
     keys = F.array(
         F.struct(F.lit("exact").alias("kind"), F.col("playerID").alias("key")),
-        F.struct(F.lit("name").alias("kind"), F.when(in_people, norm_name(F.col("fullName"))).alias("key")),
-        F.struct(F.lit("stripped").alias("kind"), F.when(in_people, strip_id(F.col("playerID"))).alias("key")),
-        F.struct(F.lit("truncated").alias("kind"), F.when(in_people, trunc_id(F.col("playerID"))).alias("key")),
+        F.struct(F.lit("name").alias("kind"), norm_name(F.col("fullName")).alias("key")),
+        F.struct(F.lit("stripped").alias("kind"), strip_id(F.col("playerID")).alias("key")),
+        F.struct(F.lit("truncated").alias("kind"), trunc_id(F.col("playerID")).alias("key")),
     )
     expanded = players.select("playerID", "in_people", F.inline(keys)).where(F.col("key").isNotNull())
     matched = match_keys(expanded, candidates)
@@ -187,15 +188,17 @@ def link_players(players: DataFrame, candidates: DataFrame) -> DataFrame:
     def pick(kind: str, col: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(col)))
 
+    def pick_id(kind: str, col: str) -> Column:
+        return F.max(F.when((F.col("kind") == kind) & in_people, F.col(col)))
+
     aggs = [pick("exact", "mlb").alias("mlb_exact"),
-            pick("name", "mlb").alias("mlb_name"),
-            pick("name", "id_candidates").alias("name_candidates"),
-            pick("truncated", "mlb").alias("mlb_truncated"),
+            pick_id("name", "mlb").alias("mlb_name"),
+            pick_id("name", "id_candidates").alias("name_candidates"),
+            pick_id("truncated", "mlb").alias("mlb_truncated"),
             pick("exact", "bat").alias("bat_equal"),
             pick("exact", "pit").alias("pit_equal")]
     for tier in WAR_TIERS:
-        aggs.append(F.max(F.when((F.col("kind") == tier) & F.col("in_people"), F.col("bat"))).alias(f"bat_{tier}"))
-        aggs.append(F.max(F.when((F.col("kind") == tier) & F.col("in_people"), F.col("pit"))).alias(f"pit_{tier}"))
+        aggs += [pick(tier, "bat").alias(f"bat_{tier}"), pick(tier, "pit").alias(f"pit_{tier}")]
     per_player = matched.groupBy("playerID").agg(*aggs)
     return players.select("playerID", "in_people").join(per_player, "playerID", "left")
 
@@ -244,7 +247,7 @@ def people_players(first_rows_names: DataFrame) -> DataFrame:
 
 
 def with_outside_players(people_side: DataFrame, extra_ids: DataFrame) -> DataFrame:
-    """Add players known only from facts (not in people): they link by equal ID only."""
+    """Add players known only from facts (not in people), without a name."""
     outside = extra_ids.select("playerID").join(people_side.select("playerID"), "playerID", "left_anti")
     return people_side.unionByName(
         outside.select("playerID", F.lit(None).cast("string").alias("fullName"),

@@ -143,7 +143,7 @@ class CareerBuild:
     @cached_property
     def cascade(self) -> DataFrame:
         """Both cascades for every people player and for players known only from the
-        facts (those link by equal ID only and get no value totals)."""
+        facts (their external ID links by equal ID only)."""
         people_side = linkage.people_players(self.full_names)
         players = linkage.with_outside_players(people_side, self.careers.select("playerID"))
         return linkage.resolve_cascades(linkage.link_players(players, self.candidates))

@@ -84,7 +84,10 @@ war_tiers AS (
     SELECT n.playerID,
            eb.total AS b_exact, ep.total AS p_exact, nk.bat AS b_name, nk.pit AS p_name,
            sk.bat AS b_strip, sk.pit AS p_strip, tk.bat AS b_trunc, tk.pit AS p_trunc
-    FROM names n
+    FROM (SELECT playerID, fullName FROM names
+          UNION ALL
+          SELECT DISTINCT playerID, '' FROM (SELECT playerID FROM batting UNION ALL SELECT playerID FROM pitching)
+          WHERE playerID NOT IN (SELECT playerID FROM people)) n
     LEFT JOIN totals eb ON eb.source = 'bat' AND eb.player_ID = n.playerID
     LEFT JOIN totals ep ON ep.source = 'pit' AND ep.player_ID = n.playerID
     LEFT JOIN war_name_key nk ON nk.key = coalesce(regexp_replace(lower(n.fullName), '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '')
