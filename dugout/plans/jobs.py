@@ -16,7 +16,7 @@ from dugout.functions.text import norm_name, strip_id, trunc_id
 from dugout.operators import (biography, careers, cohorts, corrections, honours, linkage, positions, quality,
                               ranking, teams)
 from dugout.plans.build import CareerBuild, Rules
-from dugout.session import work_dir
+from dugout.session import new_work_dir
 from dugout.sources.tables import Tables, read_people, read_table
 
 FACT_TABLES = ["batting", "pitching", "fielding"]
@@ -45,7 +45,7 @@ def season_facts_ingest(spark: SparkSession, base_dir: str, quarantine_dir: str
     """All batting, pitching and fielding rows with a placeable flag; rows that cannot be
     placed in a team season are also written to a quarantine table."""
     facts = season_facts(spark, base_dir)
-    target = quarantine_dir or work_dir(spark, "quarantine/season_facts")
+    target = quarantine_dir or new_work_dir(spark, "quarantine/season_facts")
     facts.where(~F.col("placeable")).write.mode("overwrite").parquet(target)
     return facts
 
@@ -123,8 +123,8 @@ def handedness_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def birth_country_codes(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return biography.birth_country_codes(t.people, t.country_codes)
+    """Codes of all spellings as they stand in people, the empty one included."""
+    return biography.birth_country_codes(read_table(spark, base_dir, "people"), Tables(spark, base_dir).country_codes)
 
 
 def player_biography(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -345,7 +345,7 @@ def orphan_fact_rows(spark: SparkSession, base_dir: str, quarantine_dir: str | N
     t = Tables(spark, base_dir)
     sources = ["batting", "pitching", "fielding", "awards_players", "allstar_full", "hall_of_fame"]
     people = read_table(spark, base_dir, "people")
-    target = quarantine_dir or work_dir(spark, "quarantine/orphan_rows")
+    target = quarantine_dir or new_work_dir(spark, "quarantine/orphan_rows")
     orphans = quality.orphan_rows_by_source({n: getattr(t, n) for n in sources}, people)
     for name, rows in orphans.items():
         rows.write.mode("overwrite").parquet(f"{target}/{name}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dugout.operators import linkage, quality, ranking
 from dugout.plans.build import CareerBuild, Rules
 from dugout.plans.jobs import correction_audit_of
-from dugout.session import small_side, work_dir
+from dugout.session import new_work_dir, small_side
 from dugout.sources import files, schemas
 
 
@@ -42,7 +42,8 @@ def pool_summary_of(b: CareerBuild) -> DataFrame:
 
 
 def default_output(spark: SparkSession) -> str:
-    return work_dir(spark, "career_profiles/profiles")
+    """A folder of its own for each run, so that a later run leaves earlier results readable."""
+    return new_work_dir(spark, "career_profiles") + "/profiles"
 
 
 def reports_dir(output_dir: str) -> str:
@@ -90,7 +91,7 @@ def profile_rebuild_restart(spark: SparkSession, base_dir: str, output_dir: str
 
     The write replaces the location completely and only commits files when the whole
     job succeeds, so the result is the rows of one clean run."""
-    out = output_dir or work_dir(spark, "career_profiles/rebuilt")
+    out = output_dir or default_output(spark)
     return career_profiles(spark, base_dir, out).select("id", "role", "mlbID", "WAR")
 
 

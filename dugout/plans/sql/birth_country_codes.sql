@@ -1,13 +1,5 @@
 -- birth_country_codes: DuckDB statement of the result, over the input tables registered as views.
-WITH people_clean AS (
-    SELECT playerID, CASE WHEN nameFirst IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE nameFirst END AS nameFirst, CASE WHEN nameLast IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE nameLast END AS nameLast, birthYear, CASE WHEN birthCountry IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE birthCountry END AS birthCountry,
-           CASE WHEN birthCity IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE birthCity END AS birthCity, CASE WHEN birthState IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE birthState END AS birthState, CASE WHEN bats IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE bats END AS bats, CASE WHEN throws IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE throws END AS throws, line_no
-    FROM people
-),
-country AS (
-    SELECT c.birthCountry,
-           CASE WHEN c.birthCountry IS NULL OR c.birthCountry = '' THEN NULL
-                WHEN cc.country IS NOT NULL THEN cc.code ELSE upper(substr(c.birthCountry, 1, 3)) END AS code
-    FROM (SELECT DISTINCT birthCountry FROM people_clean) c LEFT JOIN country_codes cc ON cc.country = c.birthCountry
-)
-SELECT birthCountry, code FROM country
+SELECT c.birthCountry,
+       CASE WHEN c.birthCountry IS NULL OR c.birthCountry = '' THEN NULL
+            WHEN cc.country IS NOT NULL THEN cc.code ELSE upper(substr(c.birthCountry, 1, 3)) END AS code
+FROM (SELECT DISTINCT birthCountry FROM people) c LEFT JOIN country_codes cc ON cc.country = c.birthCountry

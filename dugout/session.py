@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/dugout/{name}"
 
 
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A work folder that no other run has, so that results already returned stay readable."""
+    return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint directory at spark.checkpoint.dir when needed."""
     if spark.sparkContext.getCheckpointDir() is None:
