@@ -46,9 +46,11 @@ def stored_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(table_dir)
 
 
-def current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Latest live row per id, with its owner."""
+def current_profiles(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame:
+    """Latest live row per id, with its owner; only versions below ``below`` if given."""
     stored = stored_versions(spark, table_dir)
+    if below is not None:
+        stored = stored.where(F.col("version") < below)
     payload = [c for c in stored.columns if c not in ("id", "version")]
     latest = stored.groupBy("id").agg(F.max_by(F.struct(*payload), "version").alias("_r"))
     return latest.select("id", "_r.*").where(~F.col("deleted")).drop("deleted")
@@ -88,9 +90,20 @@ def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched:
     }
     sub = Tables(spark, full.base_dir, {**full.overrides, **restricted})
     fresh = CareerBuild(spark, full.base_dir, rules, tables=sub).owned_profiles
-    before = current_profiles(spark, table_dir).join(
+    if version is None:
+        version = latest_version(spark, table_dir) + 1
+    # A retry must see the rows that its first try deleted, so its own version is left out.
+    before = current_profiles(spark, table_dir, below=version).join(
         touched.select(F.col("playerID").alias("owner")), "owner", "left_semi")
     gone = before.join(fresh.select("id"), "id", "left_anti").select(
         *[F.col(c) for c in PROFILE_COLUMNS], "owner")
     rows = fresh.withColumn("deleted", F.lit(False)).unionByName(gone.withColumn("deleted", F.lit(True)))
-    _write_version(rows, table_dir, latest_version(spark, table_dir) + 1 if version is None else version)
+    # Spark compares the partitionings of a union's sides, which fails when adaptive execution has
+    # coalesced the two sides of a join below it differently, as it does for a few players.
+    setting = "spark.sql.unionOutputPartitioning"
+    usual = spark.conf.get(setting, "true")
+    spark.conf.set(setting, "false")
+    try:
+        _write_version(rows, table_dir, version)
+    finally:
+        spark.conf.set(setting, usual)

@@ -36,14 +36,18 @@ def _typed(name: str, kind) -> Column:
     return text.try_cast(kind).alias(name)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
     """Load a headered CSV (comma separated, UTF-8, BOM and CRLF accepted) with a
-    declared schema, selecting the schema's columns by header name."""
+    declared schema, selecting the schema's columns by header name.  A quote inside a
+    quoted value is written twice.  ``multi_line`` accepts line breaks inside quoted
+    values, at the cost that a file can no longer be split between tasks."""
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
         .option("nullValue", None)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .csv(path)
     )
     # A UTF-8 byte order mark can survive in the first header name.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dugout.functions.numeric import div_or_null, round_scaled_half_even, sum0
-from dugout.session import work_dir
+from dugout.session import new_work_dir, work_dir
 from dugout.sources.files import is_file, path_exists
 from dugout.sources.schemas import BATTING
 from dugout.sources.tables import table_path
@@ -70,6 +70,23 @@ def run_stream(spark: SparkSession, source: str, checkpoint_dir: str, totals_dir
     query.awaitTermination()
 
 
+def replaced_files(spark: SparkSession, source: str, checkpoint_dir: str) -> DataFrame:
+    """Names of files that the stream has read and that are now gone or rewritten.
+
+    Their rows are in the totals, so what stands in their place would count twice or never.
+    """
+    log = f"{checkpoint_dir}/sources/0"
+    if not path_exists(spark, log):
+        return spark.createDataFrame([], "name string")
+    name = lambda path: F.element_at(F.split(path, "/"), -1).alias("name")
+    entry = F.col("value")
+    read = spark.read.text(log).where(entry.startswith("{")).select(
+        name(F.get_json_object(entry, "$.path")), F.get_json_object(entry, "$.timestamp").cast("long").alias("changed"))
+    present = spark.read.format("binaryFile").load(source).select(
+        name(F.col("path")), F.unix_millis("modificationTime").alias("changed"))
+    return read.join(present, ["name", "changed"], "left_anti").select("name")
+
+
 def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """Latest stored totals per player with PA and BA (no rows before the first
     non-empty micro-batch)."""
@@ -92,10 +109,16 @@ def streaming_career_batting(spark: SparkSession, base_dir: str, source: str | N
     the totals table and return the current totals.
 
     The state folder defaults to one per source path under the shared work folder, so
-    a rerun over the same source resumes from its checkpoint.
+    a rerun over the same source resumes from its checkpoint.  Sources only grow: if files
+    that were read are gone or rewritten, a run without ``state_dir`` counts everything
+    anew, and one with it raises ValueError.
     """
     src = source or table_path(base_dir, "batting")
     root = state_dir or work_dir(
         spark, "streaming/career_batting/" + hashlib.sha1(src.encode("utf-8")).hexdigest()[:16])
+    if not replaced_files(spark, src, f"{root}/checkpoint").isEmpty():
+        if state_dir:
+            raise ValueError(f"files of {src} that are already counted were replaced; use a new state folder")
+        root = new_work_dir(spark, "streaming/career_batting")
     run_stream(spark, src, f"{root}/checkpoint", f"{root}/totals", max_files_per_trigger)
     return current_totals(spark, f"{root}/totals")

@@ -11,7 +11,7 @@ from dugout.plans.upsert import create_profile_table, current_profiles, touched_
 from dugout.sources import schemas
 from dugout.sources.schemas import PROFILE_COLUMNS
 from dugout.sources.tables import Tables, read_table
-from dugout.streaming.career_batting import current_totals, run_stream
+from dugout.streaming.career_batting import current_totals, run_stream, streaming_career_batting
 from dugout.streaming.profile_refresh import SEASON_ROWS, refresh_profiles
 
 
@@ -88,3 +88,33 @@ def test_profile_table_with_an_empty_pool(spark, data_dir, scratch):
     touched = read_table(spark, base, "batting").select("playerID").distinct()
     upsert_profiles(spark, table, Tables(spark, base), touched, nobody)
     assert current_profiles(spark, table).count() == 0
+
+
+def test_a_rewritten_source_is_not_counted_twice(spark, data_dir, scratch):
+    batting = read_table(spark, os.path.join(data_dir, "sf0.001"), "batting")
+    source = os.path.join(scratch, "batting")
+    batting.where("yearID < 2000").write.parquet(source)
+    streaming_career_batting(spark, scratch, source)
+    batting.write.mode("overwrite").parquet(source)
+    got = streaming_career_batting(spark, scratch, source)
+    want = careers.career_batting_lines(batting).select(*got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_writing_a_version_twice_keeps_its_deletions(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    full, table = Tables(spark, base), os.path.join(scratch, "profiles")
+    create_profile_table(CareerBuild(spark, base), table)
+    most = full.batting.groupBy("playerID").agg(F.sum("G").alias("g")).orderBy(F.desc("g"), "playerID").limit(5)
+    players = [r.playerID for r in most.collect()]
+    # Two of the five players lose all their season rows, so they leave the pool.
+    gone = players[:2]
+    left = {n: getattr(full, n).where(~F.col("playerID").isin(gone)) for n in ("batting", "pitching", "fielding")}
+    touched = spark.createDataFrame([(p,) for p in players], "playerID string")
+    results = []
+    for _ in range(2):
+        upsert_profiles(spark, table, Tables(spark, base, left), touched, version=1)
+        results.append(sorted(map(repr, current_profiles(spark, table).collect())))
+    assert results[0] == results[1]
+    owners = {r.owner for r in current_profiles(spark, table).collect()}
+    assert owners and not owners & set(gone)

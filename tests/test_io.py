@@ -87,3 +87,11 @@ def test_rebuild_after_an_interrupted_write_equals_one_clean_run(spark, data_dir
     want = sorted(tuple(r) for r in CareerBuild(spark, base).profiles.select("id", "role", "mlbID", "WAR").collect())
     assert got == want
     assert all(r[0] != "stale01" for r in got)
+
+
+def test_csv_scan_reads_doubled_quotes_and_quoted_line_breaks(spark, scratch):
+    path = os.path.join(scratch, "teams.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('teamID,yearID,lgID,name,W,L,line_no\nAAA,1990,X,"The ""Big"", Club",1,2,1\nBBB,1990,X,"Two\nlines",3,4,2\n')
+    rows = files.read_csv_table(spark, path, schemas.TEAMS, multi_line=True).orderBy("line_no").collect()
+    assert [(r.name, r.W, r.L) for r in rows] == [('The "Big", Club', 1, 2), ("Two\nlines", 3, 4)]
