@@ -262,7 +262,7 @@ def sample_batches(batches: Iterator[pa.RecordBatch], path: str, samples: int, s
     vocabulary = load_vocabulary(path)
     for batch in batches:
         keys = batch.column(1).to_numpy().view(np.uint64)
-        for texts in text_chunks(batch.column(2), CHUNK_BYTES):
+        for texts in text_chunks(batch.column(2), CHUNK_BYTES // 2):
             if not len(texts.data):
                 texts = texts._replace(data=np.zeros(0, np.uint8))
             data, starts, bounds = marked_words(texts, vocabulary)

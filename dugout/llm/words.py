@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on together up to this many bytes; a longer text is worked on alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _powers = np.ones((2, 0), np.uint64)
