@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from dugout.llm.words import CHUNK_BYTES, Texts, mixed, span_hashes, text_chunks
+from dugout.llm.words import CHUNK_BYTES, Texts, mixed, span_hasher, span_hashes, text_chunks
 
 SAMPLES = 2
 #: Ways that leave a path after its chance has fallen by e to the power of this are never drawn.
 NEGLIGIBLE = 40.0
+#: A task keeps the lattices of the words it has met up to this many arcs, then starts afresh.
+KEPT_ARCS = 1_000_000
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,6 +96,7 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabu
     left = (first + sizes)[word] - np.arange(len(word))  # bytes up to the end of the word
     at, size, piece = [], [], []
     places = np.arange(len(flat))
+    span_hash = span_hasher(flat)
     filter_mask = np.uint64((1 << 20) - 1)
     maybe = np.zeros(1 << 20, bool)
     maybe[(vocabulary.hashes & filter_mask).astype(np.int64)] = True
@@ -101,7 +104,7 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabu
         places = places[left[places] >= n]
         if not len(places):
             break
-        hashes = span_hashes(flat, places, places + n)
+        hashes = span_hash(places, places + n)
         seen = np.flatnonzero(maybe[(hashes & filter_mask).astype(np.int64)])
         number = np.minimum(np.searchsorted(vocabulary.hashes, hashes[seen]), len(vocabulary.hashes) - 1)
         hit = vocabulary.hashes[number] == hashes[seen]
@@ -143,6 +146,58 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabu
     return Lattice(first + np.arange(len(sizes)), rank, np.r_[opens, len(at)], np.repeat(np.arange(len(opens)), counts) + reach, target, piece, log_chance)
 
 
+def joined_lattices(a: Lattice, b: Lattice) -> Lattice:
+    """One lattice with the words of `a`, then those of `b`."""
+    nodes, ranks, arcs = len(a.rank), len(a.opens) - 1, len(a.target)
+    return Lattice(
+        np.r_[a.start, b.start + nodes],
+        np.r_[a.rank, np.where(b.rank < 0, -1, b.rank + ranks)],
+        np.r_[a.opens[:-1], b.opens + arcs],
+        np.r_[a.reach, b.reach + ranks],
+        np.r_[a.target, b.target + nodes],
+        np.r_[a.piece, b.piece],
+        np.r_[a.log_chance, b.log_chance],
+    )
+
+
+class KnownWords:
+    """The lattice of the words met so far, so that a frequent word is worked out once."""
+
+    def __init__(self, vocabulary: Vocabulary, sharpness: float):
+        self.vocabulary, self.sharpness = vocabulary, sharpness
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.numbers, self.lattice = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash the word's number in the lattice, and whether the word is known."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.numbers[at], self.hashes[at] == hashes
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of the words data[starts:ends] in `lattice`, which takes up the new ones."""
+        if self.lattice and len(self.lattice.target) > KEPT_ARCS:
+            self.forget()
+        hashes = span_hashes(data, starts, ends)
+        numbers, known = self.find(hashes)
+        if known.all():
+            return numbers
+        new = np.flatnonzero(~known)
+        distinct, example, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+        example = new[example]
+        added = build_lattice(data, starts[example], ends[example], self.vocabulary, self.sharpness)
+        count = len(self.hashes)
+        self.lattice = joined_lattices(self.lattice, added) if self.lattice else added
+        numbers[new] = which + count
+        merged = np.r_[self.hashes, distinct]
+        order = np.argsort(merged, kind="stable")
+        self.hashes, self.numbers = merged[order], np.r_[self.numbers, np.arange(count, count + len(distinct))][order]
+        return numbers
+
+
 def uniform(keys: np.ndarray) -> np.ndarray:
     """Numbers between 0 and 1, fixed by the keys, and far enough from both ends to be added to a rank."""
     return np.clip((mixed(keys + _PLACE) >> np.uint64(11)).astype(np.float64) / (1 << 53), 1e-9, 1 - 1e-9)
@@ -260,6 +315,7 @@ def decode_pieces(pieces: np.ndarray, vocabulary: Vocabulary) -> bytes:
 def sample_batches(batches: Iterator[pa.RecordBatch], path: str, samples: int, sharpness: float) -> Iterator[pa.RecordBatch]:
     """(id, key, text) to (id, nth, pieces, log_chance, inclusion, decodes)."""
     vocabulary = load_vocabulary(path)
+    known = KnownWords(vocabulary, sharpness)
     for batch in batches:
         keys = batch.column(1).to_numpy().view(np.uint64)
         for texts in text_chunks(batch.column(2), CHUNK_BYTES // 2):
@@ -269,21 +325,19 @@ def sample_batches(batches: Iterator[pa.RecordBatch], path: str, samples: int, s
             ends, starts = starts[1:], starts[:-1]
             row_keys = mixed(keys[texts.first : texts.last])
             fresh = [(np.zeros(0, np.int64), np.zeros(1, np.int64))] * samples
-            lattice = None
             if len(starts):
-                _, example, words = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-                lattice = build_lattice(data, starts[example], ends[example], vocabulary, sharpness)
+                words = known.look_up(data, starts, ends)
                 counts = np.diff(bounds)
                 place = np.arange(len(words)) - np.repeat(bounds[:-1], counts)
                 word_keys = mixed(np.repeat(row_keys, counts) + _PLACE * place.astype(np.uint64))
-                fresh = [random_paths(lattice, words, mixed(word_keys + np.uint64(n))) for n in range(samples)]
+                fresh = [random_paths(known.lattice, words, mixed(word_keys + np.uint64(n))) for n in range(samples)]
             rows, nth, pieces, chances, inclusion, decodes = [], [], [], [], [], []
             for row, key in enumerate(row_keys):
                 first, last = bounds[row], bounds[row + 1]
                 source = texts.data[texts.bounds[row] : texts.bounds[row + 1]].tobytes()
-                found = distinct_paths(lattice, fresh, first, last, key) if last > first else [(np.zeros(0, np.int64), 0.0, 1.0)]
+                found = distinct_paths(known.lattice, fresh, first, last, key) if last > first else [(np.zeros(0, np.int64), 0.0, 1.0)]
                 for n, (arcs, chance, score) in enumerate(found, 1):
-                    pieces.append(lattice.piece[arcs] if len(arcs) else arcs)
+                    pieces.append(known.lattice.piece[arcs] if len(arcs) else arcs)
                     rows.append(texts.first + row)
                     nth.append(n)
                     chances.append(chance)
