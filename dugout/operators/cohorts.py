@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.functions.numeric import sum0
@@ -57,6 +57,22 @@ def qualified_pool(batting_games: DataFrame, pitching_totals: DataFrame, min_gam
     return both.select("playerID", role.alias("role")).where(F.col("role").isNotNull())
 
 
+def qualification_history(batting: DataFrame, pitching: DataFrame, min_games: int = 500, **rule) -> DataFrame:
+    """The seasons after which a player's role, judged by all rows so far, is another one.
+
+    Facts are summed per player and season before the running sums, so a window holds a
+    player's seasons only.  Rows without a season count before all others."""
+    sides = batting.select("playerID", "yearID", F.col("G").alias("G_bat")).unionByName(
+        pitching.select("playerID", "yearID", F.col("G").alias("G_pit"), F.col("GS").alias("GS_pit")), allowMissingColumns=True)
+    counts = ["G_bat", "G_pit", "GS_pit"]
+    seasons = sides.groupBy("playerID", "yearID").agg(*[sum0(c).alias(c) for c in counts])
+    by_season = Window.partitionBy("playerID").orderBy(F.asc_nulls_first("yearID"))
+    so_far = seasons.select("playerID", "yearID", *[F.sum(c).over(by_season).alias(c) for c in counts])
+    role = F.coalesce(pitcher_role(F.col("G_pit"), F.col("GS_pit"), **rule), F.when(F.col("G_bat") >= min_games, F.lit("position")))
+    judged = so_far.withColumn("role", role).withColumn("previous_role", F.lag("role").over(by_season))
+    return judged.where(~F.col("role").eqNullSafe(F.col("previous_role"))).select("playerID", "yearID", "previous_role", "role", *counts)
+
+
 def role_counts(pool: DataFrame) -> DataFrame:
     """Number of pool players per role, largest first."""
     return pool.groupBy("role").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "role")

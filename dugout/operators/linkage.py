@@ -38,7 +38,7 @@ def foreign_summary(war: DataFrame) -> DataFrame:
 
     total: exact sum of WAR (nulls add 0, so all-null rows give 0.0); name: the first
     non-null name_common by line_no; first_*: name, mlb_ID and line_no of the first
-    row; mlb, mlb_line: the first non-null mlb_ID and its line_no.
+    row; mlb, mlb_line: the first non-null mlb_ID and its line_no; rows: the row count.
     """
     agg = war.groupBy("player_ID").agg(
         F.coalesce(F.sum(F.col("WAR").cast(WAR_DECIMAL)), F.lit(0).cast(WAR_DECIMAL))
@@ -47,6 +47,7 @@ def foreign_summary(war: DataFrame) -> DataFrame:
         F.min_by(F.struct("name_common", "mlb_ID", "line_no"), "line_no").alias("_first"),
         F.min_by(F.struct("mlb_ID", "line_no"),
                  F.when(F.col("mlb_ID").isNotNull(), F.col("line_no"))).alias("_known"),
+        F.count(F.lit(1)).alias("rows"),
     )
     return agg.select(
         "player_ID", "total", "name",
@@ -55,6 +56,7 @@ def foreign_summary(war: DataFrame) -> DataFrame:
         F.col("_first.line_no").alias("first_line"),
         F.col("_known.mlb_ID").alias("mlb"),
         F.col("_known.line_no").alias("mlb_line"),
+        "rows",
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -32,6 +32,14 @@ BATTING_BLANKED = ["G", "AB", "R", "H", "D", "T", "HR", "RBI", "BB", "SO", "SB",
 PITCHING_BLANKED = ["W", "L", "SV", "IP", "GS_pit", "GR", "SO_pit", "ERA"]
 
 
+VARIANT_SUFFIX = "_alt"
+
+
+def variant_id(player_id: Column) -> Column:
+    """The id of a player's two-way copy."""
+    return F.concat(player_id, F.lit(VARIANT_SUFFIX))
+
+
 @dataclass
 class Rules:
     """Thresholds and caller-supplied lists of a profile build."""
@@ -283,7 +291,7 @@ class CareerBuild:
         out = []
         for c in PROFILE_COLUMNS:
             if c == "id":
-                e = F.concat(F.col("id"), F.lit("_alt"))
+                e = variant_id(F.col("id"))
             elif c == "name":
                 e = F.col("_listed_name")
             elif c == "role":
@@ -321,5 +329,6 @@ class CareerBuild:
         pool_rows = self.pool.select(
             F.col("playerID").alias("id"), cohorts.role_block(F.col("role")).alias("block"),
             F.lit(None).cast("int").alias("variant_index"))
-        variant_rows = self.variants.select("id", F.lit(3).alias("block"), F.col("variant_index").cast("int"))
+        variant_rows = self.pool.join(self.two_way_frame(), "playerID").select(
+            variant_id(F.col("playerID")).alias("id"), F.lit(3).alias("block"), F.col("variant_index").cast("int"))
         return pool_rows.unionByName(variant_rows)

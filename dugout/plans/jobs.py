@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.text import norm_name, strip_id, trunc_id
-from dugout.operators import (biography, careers, cohorts, corrections, honours, linkage, positions, quality,
+from dugout.operators import (biography, careers, cohorts, corrections, crosswalk, honours, linkage, positions, quality,
                               ranking, teams)
 from dugout.plans.build import CareerBuild, Rules
 from dugout.session import new_work_dir
@@ -46,7 +46,7 @@ def season_facts_ingest(spark: SparkSession, base_dir: str, quarantine_dir: str
     placed in a team season are also written to a quarantine table."""
     facts = season_facts(spark, base_dir)
     target = quarantine_dir or new_work_dir(spark, "quarantine/season_facts")
-    facts.where(~F.col("placeable")).write.mode("overwrite").parquet(target)
+    facts.where(~F.col("placeable")).write.parquet(target)
     return facts
 
 
@@ -61,6 +61,12 @@ def qualified_pool(spark: SparkSession, base_dir: str, rules: Rules | None = Non
                                   min_relief_games=r.min_relief_games)
 
 
+def qualification_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seasons in which players entered or left the pool or changed role."""
+    t = Tables(spark, base_dir)
+    return cohorts.qualification_history(t.batting, t.pitching)
+
+
 def position_qualifiers(spark: SparkSession, base_dir: str, min_games: int = 500) -> DataFrame:
     t = Tables(spark, base_dir)
     return cohorts.position_qualifiers(careers.career_totals(t.batting, {"G": "G"}), min_games)
@@ -146,6 +152,46 @@ def foreign_id_keys(spark: SparkSession, base_dir: str) -> DataFrame:
                     trunc_id(F.col("player_ID")).alias("truncated"), norm_name(name).alias("name_key"))
 
 
+def unlinked_foreign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Foreign IDs that no people player matches by any key, with their totals."""
+    b = CareerBuild(spark, base_dir)
+    totals = b.bat_summary.withColumn("source", F.lit("bat")).unionByName(b.pit_summary.withColumn("source", F.lit("pit")))
+    return crosswalk.unlinked_foreign_ids(totals.select("source", "player_ID", "name", "total", "rows"), b.full_names)
+
+
+def player_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-to-one links between people players and foreign IDs; birth years tell namesakes apart."""
+    b = CareerBuild(spark, base_dir)
+    people = b.people_first.select("playerID", F.col("birthYear").alias("year"))
+    players = b.full_names.join(people, "playerID").select(
+        F.col("playerID").alias("id"), norm_name(F.col("fullName")).alias("name_key"),
+        trunc_id(F.col("playerID")).alias("truncated"), "year")
+    ages = b.t.war_bat.select("player_ID", "year_ID", "age").unionByName(b.t.war_pit.select("player_ID", "year_ID", "age"))
+    born = ages.groupBy("player_ID").agg(F.min(F.col("year_ID") - F.col("age")).alias("year"))
+    foreign = foreign_id_keys(spark, base_dir).join(born, "player_ID").select(
+        F.col("player_ID").alias("id"), "name_key", "truncated", "year")
+    return crosswalk.player_crosswalk(players, foreign)
+
+
+def hall_of_fame_standards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Career and peak value of every pool player beside the mean inductee at the position."""
+    t = Tables(spark, base_dir)
+    pool = pool_positions(spark, base_dir).select("playerID", F.col("primaryPos").alias("position")).join(
+        qualified_pool(spark, base_dir), "playerID")
+    values = crosswalk.career_and_peak(t.war_bat, linkage.WAR_DECIMAL).withColumn("pitching", F.lit(False)).unionByName(
+        crosswalk.career_and_peak(t.war_pit, linkage.WAR_DECIMAL).withColumn("pitching", F.lit(True)))
+    linked = player_crosswalk(spark, base_dir).select("playerID", F.col("foreign_ID").alias("player_ID"))
+    inducted = honours.hall_of_fame_inductees(t.hall_of_fame).select("playerID", F.lit(True).alias("_hof"))
+    players = (
+        pool.withColumn("pitching", F.col("role") != "position")
+        .join(linked, "playerID", "left").join(values, ["player_ID", "pitching"], "left").join(inducted, "playerID", "left")
+        .withColumn("score", (F.col("career") + F.col("peak")) / 2).withColumn("hof", F.coalesce("_hof", F.lit(False)))
+    )
+    standards = players.where("hof").groupBy("position").agg(F.avg("score").alias("standard"))
+    return players.join(standards, "position", "left").select(
+        "playerID", "role", "position", *[F.col(c).cast("double").alias(c) for c in ("career", "peak", "score", "standard")], "hof")
+
+
 def mlb_id_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     c = CareerBuild(spark, base_dir).people_cascade
     return c.select("playerID", F.col("mlb_exact").alias("mlbID"))
@@ -348,7 +394,7 @@ def orphan_fact_rows(spark: SparkSession, base_dir: str, quarantine_dir: str | N
     target = quarantine_dir or new_work_dir(spark, "quarantine/orphan_rows")
     orphans = quality.orphan_rows_by_source({n: getattr(t, n) for n in sources}, people)
     for name, rows in orphans.items():
-        rows.write.mode("overwrite").parquet(f"{target}/{name}")
+        rows.write.parquet(f"{target}/{name}")
     written = {name: spark.read.schema(getattr(t, name).schema).parquet(f"{target}/{name}") for name in sources}
     return quality.orphan_counts(quality.tagged_players(written))
 

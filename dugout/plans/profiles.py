@@ -1,7 +1,7 @@
 """Profile jobs: build, export, read back, audit, look up, sample, order and upsert.
 
 ``career_profiles`` is the flagship: it builds one 44-field profile per qualifying
-player plus two-way copies, writes them as JSON lines (replacing earlier output),
+player plus two-way copies, writes them as JSON lines (as the newest run in the output folder),
 writes the match, correction and pool reports next to them, and returns the profiles
 read back from the written files.
 """
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import linkage, quality, ranking
-from dugout.plans.build import CareerBuild, Rules
+from dugout.plans.build import VARIANT_SUFFIX, CareerBuild, Rules
 from dugout.plans.jobs import correction_audit_of
 from dugout.session import new_work_dir, small_side
 from dugout.sources import files, schemas
+from dugout.sources.csv_tables import csv_tables
+from dugout.sources.tables import Tables
 
 
 def pool_summary_of(b: CareerBuild) -> DataFrame:
@@ -50,7 +52,8 @@ def reports_dir(output_dir: str) -> str:
     return output_dir.rstrip("/") + "_reports"
 
 
-def build_and_write(spark: SparkSession, base_dir: str, output_dir: str, rules: Rules | None = None) -> None:
+def build_and_write(spark: SparkSession, base_dir: str, output_dir: str, rules: Rules | None = None,
+                    tables: Tables | None = None) -> None:
     """Compute the profiles, write them as JSON lines, and write the reports beside them.
 
     The tables shared by the profile and the reports (the team-level fact aggregates,
@@ -58,7 +61,7 @@ def build_and_write(spark: SparkSession, base_dir: str, output_dir: str, rules:
     job, in memory spilling to disk, and released afterwards; a lost executor's blocks
     are recomputed from their lineage.
     """
-    b = CareerBuild(spark, base_dir, rules)
+    b = CareerBuild(spark, base_dir, rules, tables)
     shared = [df.persist(StorageLevel.MEMORY_AND_DISK)
               for df in (b.bat_levels, b.pit_levels, b.careers, b.cascade, b.assembled)]
     try:
@@ -89,8 +92,8 @@ def career_profiles(spark: SparkSession, base_dir: str, output_dir: str | None =
 def profile_rebuild_restart(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rerun the export over whatever an earlier, possibly interrupted, run left behind.
 
-    The write replaces the location completely and only commits files when the whole
-    job succeeds, so the result is the rows of one clean run."""
+    Each run has a folder of its own that readers follow once it is complete, so the result
+    is the rows of one clean run."""
     out = output_dir or default_output(spark)
     return career_profiles(spark, base_dir, out).select("id", "role", "mlbID", "WAR")
 
@@ -116,7 +119,10 @@ def missing_ids(profiles: DataFrame) -> DataFrame:
 
 
 def two_way_variants(spark: SparkSession, base_dir: str, rules: Rules | None = None) -> DataFrame:
-    v = CareerBuild(spark, base_dir, rules).variants
+    """The opposite-role copies of the listed two-way players, built from their rows only."""
+    rules = rules or Rules()
+    tables = Tables(spark, base_dir).for_players([player for player, _ in rules.two_way])
+    v = CareerBuild(spark, base_dir, rules, tables).variants
     return v.select("id", "name", "role", "primaryPos", "positionsPlayed", "WAR", "PA", "BB_pit")
 
 
@@ -132,14 +138,56 @@ def pool_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return pool_summary_of(CareerBuild(spark, base_dir))
 
 
-def player_lookup(spark: SparkSession, base_dir: str, player_id: str = "quorvad01") -> DataFrame:
-    """One exported profile by exact id (no row when absent).  The id filter is applied
-    to the per-player inputs, so only that player's rows flow through the joins."""
-    p = CareerBuild(spark, base_dir).profiles
-    return p.where(F.col("id") == player_id).select("id", "name", "role", "primaryTeam", "mlbID", "WAR", "G")
+def profiles_of(spark: SparkSession, base_dir: str, ids: list[str], rules: Rules | None = None) -> DataFrame:
+    """The exported profiles with the given ids, built from their players' rows only."""
+    players = sorted({*ids, *(i.removesuffix(VARIANT_SUFFIX) for i in ids)})
+    tables = Tables(spark, base_dir).for_players(players)
+    return CareerBuild(spark, base_dir, rules, tables).profiles.where(F.col("id").isin(ids))
+
+
+def player_lookup(spark: SparkSession, base_dir: str, player_id: str = "quorvad01", rules: Rules | None = None,
+                  export_dir: str | None = None) -> DataFrame:
+    """One exported profile by exact id (no row when absent), read from the export at
+    ``export_dir`` or else built for that player alone."""
+    if export_dir:
+        found = read_profiles(spark, export_dir).where(F.col("id") == player_id)
+    else:
+        found = profiles_of(spark, base_dir, [player_id], rules)
+    return found.select("id", "name", "role", "primaryTeam", "mlbID", "WAR", "G")
+
+
+def pool_sample(spark: SparkSession, base_dir: str, n: int = 10, seed: int = 42, rules: Rules | None = None,
+                export_dir: str | None = None) -> DataFrame:
+    """A seeded sample of ``n`` profiles, from the export at ``export_dir`` or else built for
+    the sampled ids alone.  Only those ``n`` ids come to the driver."""
+    if export_dir:
+        sample = ranking.seeded_sample(read_profiles(spark, export_dir), n, seed, "id")
+    else:
+        keys = CareerBuild(spark, base_dir, rules).export_keys.select("id")
+        sample = profiles_of(spark, base_dir, [r.id for r in ranking.seeded_sample(keys, n, seed, "id").collect()], rules)
+    return sample.select("id", "name", "role", "primaryPos", "primaryTeam", "mlbID", "WAR")
+
+
+def profiles_from_csv(spark: SparkSession, csv_dir: str, base_dir: str, output_dir: str | None = None,
+                      rules: Rules | None = None) -> DataFrame:
+    """``career_profiles`` of a folder of CSV files; ``base_dir`` holds the country codes and
+    the flagged teams."""
+    out = output_dir or default_output(spark)
+    build_and_write(spark, base_dir, out, rules, csv_tables(spark, csv_dir, base_dir))
+    return read_profiles(spark, out)
 
 
-def pool_sample(spark: SparkSession, base_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
-    p = CareerBuild(spark, base_dir).profiles
-    return ranking.seeded_sample(p, n, seed, "id").select(
-        "id", "name", "role", "primaryPos", "primaryTeam", "mlbID", "WAR")
+def release_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Profiles that two exports do not share: id, change (added, removed or changed), the
+    names of the differing fields, and WAR in each.  Null equals null."""
+    old, new = before.withColumn("_in", F.lit(True)).alias("old"), after.withColumn("_in", F.lit(True)).alias("new")
+    both = old.join(new, F.col("old.id") == F.col("new.id"), "full")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in schemas.PROFILE_COLUMNS]))
+    change = (F.when(F.col("old._in").isNull(), "added").when(F.col("new._in").isNull(), "removed")
+              .when(F.size(differing) > 0, "changed"))
+    return both.select(
+        F.coalesce("old.id", "new.id").alias("id"), change.alias("change"),
+        F.when(change == "changed", differing).otherwise(F.array().cast("array<string>")).alias("fields"),
+        F.col("old.WAR").alias("WAR_before"), F.col("new.WAR").alias("WAR_after"),
+    ).where(F.col("change").isNotNull())

@@ -21,16 +21,13 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from dugout.plans.build import CareerBuild, Rules
 from dugout.sources.schemas import PROFILE, PROFILE_COLUMNS
-from dugout.sources.tables import Tables
+from dugout.sources.tables import PER_PLAYER_TABLES, Tables
 
 # Schema of the stored table: a profile, the pool player it belongs to, the deletion
 # marker and the version (partition) that wrote it.
 STORED = StructType([*PROFILE.fields, StructField("owner", StringType(), True),
                      StructField("deleted", BooleanType(), True), StructField("version", LongType(), True)])
 
-PER_PLAYER_TABLES = ["people", "batting", "pitching", "fielding", "awards_players", "allstar_full",
-                     "hall_of_fame"]
-
 
 def _write_version(rows: DataFrame, table_dir: str, version: int) -> None:
     (

@@ -5,17 +5,19 @@
   position, which silently shifts columns when a file has more or reordered columns),
   null tokens become nulls, and numbers are cast through a fractional type so that
   values such as ``123.0`` load as integers.
-* ``write_json_lines`` writes a DataFrame as JSON lines with explicit nulls and
-  replaces earlier output.  Files become visible only when the job commits, so an
-  interrupted write leaves no partial rows for readers, and the next run overwrites
-  the location completely.
-* ``read_json_lines`` reads such output back with a declared schema.
+* ``write_json_lines`` writes a DataFrame as JSON lines with explicit nulls, each time to
+  a new numbered folder inside the given one.  Nothing older is deleted: a failed write
+  leaves the previous output in place, and results read from it stay valid.
+* ``read_json_lines`` reads the newest complete output back with a declared schema.
+* ``current_run`` names the folder that readers use; older ones may be removed by hand.
 * ``path_exists`` and ``is_file`` ask the path's own file system (local, HDFS or an
   object store, through Hadoop), not the machine running the driver.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
@@ -58,15 +60,35 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multi_lin
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write JSON lines with explicit nulls, replacing whatever was at ``path``."""
+    """Write JSON lines with explicit nulls as the newest run under ``path``.
+
+    Spark marks the run's folder as complete after all of its files are in place, and
+    readers only follow complete runs."""
+    runs = _runs(df.sparkSession, path)
+    number = int(runs[0].split("-")[1]) + 1 if runs else 1
     (
-        df.write.mode("overwrite")
-        .option("ignoreNullFields", False)
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "1")
-        .json(path)
+        df.write.option("ignoreNullFields", False)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .json(f"{path.rstrip('/')}/run-{number:09d}-{uuid.uuid4().hex}")
     )
 
 
+def _runs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the run folders under ``path``, newest first, complete or not."""
+    hpath, fs = _hadoop_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted((n for n in names if n.startswith("run-")), reverse=True)
+
+
+def current_run(spark: SparkSession, path: str) -> str:
+    """The newest complete run under ``path``; ``path`` itself when it holds plain files."""
+    for name in _runs(spark, path):
+        run = f"{path.rstrip('/')}/{name}"
+        if path_exists(spark, f"{run}/_SUCCESS"):
+            return run
+    return path
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -86,8 +108,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read JSON lines written by write_json_lines with a declared schema."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    """Read the current JSON lines of write_json_lines, or plain files, with a declared schema."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(current_run(spark, path))
 
 
-__all__ = ["NULL_TOKENS", "is_file", "path_exists", "read_csv_table", "read_json_lines", "write_json_lines"]
+__all__ = ["NULL_TOKENS", "current_run", "is_file", "path_exists", "read_csv_table", "read_json_lines", "write_json_lines"]

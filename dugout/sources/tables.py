@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from dugout.functions.text import null_tokens_to_null
 from dugout.sources import schemas
 
+# Tables whose rows belong to one player each.
+PER_PLAYER_TABLES = ["people", "batting", "pitching", "fielding", "awards_players", "allstar_full",
+                     "hall_of_fame"]
+
 # Text columns of people in which null tokens are turned into nulls.
 PEOPLE_TEXT = ["nameFirst", "nameLast", "birthCountry", "birthCity", "birthState", "bats", "throws"]
 
@@ -68,6 +72,12 @@ class Tables:
             return self.overrides[name]
         return read_table(self.spark, self.base_dir, name)
 
+    def for_players(self, player_ids: list[str]) -> Tables:
+        """The same tables with only the listed players' rows; the filter reaches the scans.
+        The value tables stay whole, because players are linked to them by several keys."""
+        own = {name: getattr(self, name).where(F.col("playerID").isin(player_ids)) for name in PER_PLAYER_TABLES}
+        return Tables(self.spark, self.base_dir, {**self.overrides, **own})
+
     @cached_property
     def people(self) -> DataFrame:
         if "people" in self.overrides:

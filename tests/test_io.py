@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dugout.plans import profiles as profile_jobs
 from dugout.plans.build import CareerBuild
-from dugout.sources import files, schemas
+from dugout.sources import csv_tables, files, schemas
 
 
 def write_text(path, text, bom=False):
@@ -37,12 +37,26 @@ def test_json_lines_round_trip_keeps_nulls_and_replaces_output(spark, scratch):
     out = os.path.join(scratch, "profiles")
     first = spark.createDataFrame([("a", None, ["1B"]), ("b", 3.5, [])], "id string, WAR double, pos array<string>")
     files.write_json_lines(first, out)
-    text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in os.listdir(out) if f.endswith(".json"))
+    run = files.current_run(spark, out)
+    text = "".join(open(os.path.join(run, f), encoding="utf-8").read() for f in os.listdir(run) if f.endswith(".json"))
+    earlier = files.read_json_lines(spark, out, first.schema)
     assert '"WAR":null' in text
     second = spark.createDataFrame([("c", 1.0, ["OF", "1B"])], first.schema)
     files.write_json_lines(second, out)
     back = files.read_json_lines(spark, out, first.schema).collect()
     assert [tuple(r) for r in back] == [("c", 1.0, ["OF", "1B"])]
+    assert earlier.count() == 2  # results read before stay valid
+
+
+def test_a_failed_write_leaves_the_previous_output_readable(spark, scratch):
+    out = os.path.join(scratch, "profiles")
+    good = spark.createDataFrame([("a",)], "id string")
+    files.write_json_lines(good, out)
+    failing = spark.range(200).repartition(4).select(
+        F.when(F.col("id") == 57, F.raise_error(F.lit("interrupted for the test"))).otherwise(F.lit("b")).alias("id"))
+    with pytest.raises(Exception, match="interrupted"):
+        files.write_json_lines(failing, out)
+    assert [r.id for r in files.read_json_lines(spark, out, good.schema).collect()] == ["a"]
 
 
 def test_missing_ids_lists_absent_null_and_zero(spark, scratch):
@@ -66,7 +80,7 @@ def test_export_round_trip_equals_built_profiles(spark, data_dir, scratch):
     assert a == sorted(tuple(r) for r in again.collect())
     ids = [r[0] for r in a]
     assert len(ids) == len(set(ids))
-    report = spark.read.json(profile_jobs.reports_dir(out) + "/pool_summary").first()
+    report = spark.read.json(files.current_run(spark, profile_jobs.reports_dir(out) + "/pool_summary")).first()
     assert report.exported == len(a)
 
 
@@ -95,3 +109,45 @@ def test_csv_scan_reads_doubled_quotes_and_quoted_line_breaks(spark, scratch):
         f.write('teamID,yearID,lgID,name,W,L,line_no\nAAA,1990,X,"The ""Big"", Club",1,2,1\nBBB,1990,X,"Two\nlines",3,4,2\n')
     rows = files.read_csv_table(spark, path, schemas.TEAMS, multi_line=True).orderBy("line_no").collect()
     assert [(r.name, r.W, r.L) for r in rows] == [('The "Big", Club', 1, 2), ("Two\nlines", 3, 4)]
+
+
+def test_csv_tables_keep_text_numbers_and_row_order(spark, scratch):
+    # Made-up rows: headers in another order, a column more, 2B and 3B, and odd text.
+    path = os.path.join(scratch, "Batting.csv")
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write('3B,more,playerID,2B,teamID,lgID,' + ",".join(
+            n for n in schemas.BATTING.fieldNames() if n not in ("playerID", "doubles", "triples", "teamID", "lgID")) + "\n")
+        f.write('3,x,a,2,"",' + "," * 17 + "\n" + '4,x," b ",,"Two\nlines, ""so""",NA' + "," * 17 + "\n")
+    rows = csv_tables.read_csv_rows(spark, path, schemas.BATTING, csv_tables.HEADERS["batting"]).collect()
+    assert [(r.playerID, r.doubles, r.triples, r.teamID, r.lgID, r.G) for r in rows] == [
+        ("a", 2, 3, "", None, None), (" b ", None, 4, 'Two\nlines, "so"', "NA", None)]
+    folder = os.path.join(scratch, "Teams.csv")
+    os.makedirs(folder)
+    for part, names in (("part-1.csv", ["A"]), ("part-2.csv", ["B", "C", "D"])):
+        with open(os.path.join(folder, part), "w", encoding="utf-8") as f:
+            f.write("teamID,yearID,lgID,name,W,L\n" + "".join(f"{n},1990,,{n},1,2\n" for n in names))
+    ordered = csv_tables.read_csv_rows(spark, folder, schemas.TEAMS).orderBy("line_no").collect()
+    assert [r.teamID for r in ordered] == ["A", "B", "C", "D"]
+
+
+def test_release_diff_names_changed_fields(spark):
+    row = lambda **values: tuple(values.get(f.name) for f in schemas.PROFILE.fields)
+    before = spark.createDataFrame([row(id="a", WAR=1.0), row(id="b", positionsPlayed=["OF", "1B"]), row(id="c")], schemas.PROFILE)
+    after = spark.createDataFrame([row(id="b", positionsPlayed=["1B", "OF"], G=3), row(id="c"), row(id="d", WAR=2.0)], schemas.PROFILE)
+    got = sorted(tuple(r) for r in profile_jobs.release_diff(before, after).collect())
+    assert got == [("a", "removed", [], 1.0, None), ("b", "changed", ["positionsPlayed", "G"], None, None), ("d", "added", [], None, 2.0)]
+
+
+def test_lookup_sample_and_copies_equal_the_full_build(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    built = {r.id: r for r in CareerBuild(spark, base).profiles.collect()}
+    copies = profile_jobs.two_way_variants(spark, base).collect()
+    assert {r.id for r in copies} == {i for i in built if i.endswith("_alt")}
+    sample = profile_jobs.pool_sample(spark, base).collect()
+    assert len(sample) == min(10, len(built))
+    found = profile_jobs.player_lookup(spark, base, "quorvad01").collect()
+    for row in [*copies, *sample, *found]:
+        assert all(row[c] == built[row.id][c] for c in row.asDict())
+    plan = profile_jobs.player_lookup(spark, base, "quorvad01")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "batting.parquet" in line]
+    assert scans and all("EqualTo(playerID,quorvad01)" in line or "In(playerID" in line for line in scans)
