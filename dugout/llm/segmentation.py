@@ -21,23 +21,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from dugout.llm.words import CHUNK_BYTES, Texts, mixed, span_hasher, span_hashes, text_chunks
+from dugout.llm.words import CHUNK_BYTES, Texts, mixed, span_hashes, span_sums, text_chunks
 
 SAMPLES = 2
 #: Ways that leave a path after its chance has fallen by e to the power of this are never drawn.
 NEGLIGIBLE = 40.0
 #: A task keeps the lattices of the words it has met up to this many arcs, then starts afresh.
-KEPT_ARCS = 1_000_000
+KEPT_ARCS = 4_000_000
+#: The vocabulary's table has two to the power of this many slots.
+SLOT_BITS = 20
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary(NamedTuple):
     """Pieces as the bytes that they stand for, with a space for the word mark."""
 
-    hashes: np.ndarray  # of the pieces, ascending
-    ids: np.ndarray  # in the order of the hashes
+    sums: np.ndarray  # of the pieces' bytes, ordered by slot
+    ids: np.ndarray  # in the same order
+    slots: np.ndarray  # number of the first piece of each slot, or that of no piece
+    crowd: int  # most pieces in one slot
     scores: np.ndarray  # log chance by id
-    texts: list[bytes]  # by id
+    texts: pa.Array  # by id
     byte_ids: np.ndarray  # id of the piece for each single byte
     longest: int
     alone: np.ndarray  # bytes that stand in no piece of two or more bytes
@@ -67,12 +71,33 @@ def load_vocabulary(path: str) -> Vocabulary:
     joined = np.frombuffer(b"".join(texts[i] for i in usual), np.uint8)
     ends = np.cumsum([len(texts[i]) for i in usual])
     starts = np.r_[0, ends[:-1]]
-    hashes = span_hashes(joined, starts, ends)
-    order = np.argsort(hashes)
+    sums = span_sums(joined)(starts, ends)
+    order = np.argsort(slot_numbers(sums))
+    taken, first, crowd = np.unique(slot_numbers(sums[order]), return_index=True, return_counts=True)
+    slots = np.full(1 << SLOT_BITS, -1, np.int32)
+    slots[taken] = first
     alone = np.ones(256, bool)
     alone[list({byte for i in usual if len(texts[i]) > 1 for byte in texts[i]})] = False
     alone[128:] = False
-    return Vocabulary(hashes[order], np.array(usual)[order], scores, texts, byte_ids, max(map(len, texts)), alone)
+    pieces = pa.array(texts, pa.large_binary())
+    return Vocabulary(sums[order], np.array(usual)[order], slots, int(crowd.max()), scores, pieces, byte_ids, max(map(len, texts)), alone)
+
+
+def slot_numbers(sums: np.ndarray) -> np.ndarray:
+    """The slot of the vocabulary's table in which to look for a span with this sum."""
+    return (sums * _PLACE >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
+def find_pieces(sums: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the spans with these sums are pieces, and the ids of those."""
+    number = vocabulary.slots[slot_numbers(sums)]
+    maybe = np.flatnonzero(number >= 0)
+    number, wanted = number[maybe], sums[maybe]
+    last = len(vocabulary.sums) - 1
+    for _ in range(vocabulary.crowd - 1):
+        number = np.minimum(number + (vocabulary.sums[number] != wanted), last)
+    hit = vocabulary.sums[number] == wanted
+    return maybe[hit], vocabulary.ids[number[hit]]
 
 
 class Lattice(NamedTuple):
@@ -94,70 +119,103 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabu
     word = np.repeat(np.arange(len(sizes)), sizes)
     flat = data[np.arange(len(word)) + (starts - first)[word]]
     left = (first + sizes)[word] - np.arange(len(word))  # bytes up to the end of the word
-    at, size, piece = [], [], []
+    at, nth, size, piece = [], [], [], []
+    counts = np.zeros(len(flat), np.int64)  # arcs that leave each place
+    covered = np.zeros(len(flat), bool)
+    characters = np.flatnonzero((flat & 0xC0) != 0x80)
+    character_size = np.diff(np.r_[characters, len(flat)])
+    size_at = np.zeros(len(flat), np.int64)
+    size_at[characters] = character_size
+
+    def add(places: np.ndarray, n: int, pieces: np.ndarray) -> None:
+        at.append(places)
+        nth.append(counts[places])
+        size.append(np.full(len(places), n))
+        piece.append(pieces)
+        counts[places] += 1
+
     places = np.arange(len(flat))
-    span_hash = span_hasher(flat)
-    filter_mask = np.uint64((1 << 20) - 1)
-    maybe = np.zeros(1 << 20, bool)
-    maybe[(vocabulary.hashes & filter_mask).astype(np.int64)] = True
+    span_sum = span_sums(flat)
     for n in range(1, vocabulary.longest + 1):
         places = places[left[places] >= n]
         if not len(places):
             break
-        hashes = span_hash(places, places + n)
-        seen = np.flatnonzero(maybe[(hashes & filter_mask).astype(np.int64)])
-        number = np.minimum(np.searchsorted(vocabulary.hashes, hashes[seen]), len(vocabulary.hashes) - 1)
-        hit = vocabulary.hashes[number] == hashes[seen]
-        at.append(places[seen[hit]])
-        size.append(np.full(hit.sum(), n))
-        piece.append(vocabulary.ids[number[hit]])
-    at, size, piece = map(np.concatenate, (at, size, piece))
-
+        hit, pieces = find_pieces(span_sum(places, places + n), vocabulary)
+        add(places[hit], n, pieces)
+        covered[places[hit]] |= size_at[places[hit]] == n
     # A character without a piece of its own is written as its bytes.
-    characters = np.flatnonzero((flat & 0xC0) != 0x80)
-    character_size = np.diff(np.r_[characters, len(flat)])
-    size_at = np.zeros(len(flat), np.int64)
-    size_at[characters] = character_size
-    covered = np.zeros(len(flat), bool)
-    covered[at[size == size_at[at]]] = True
     bare = np.flatnonzero(~np.repeat(covered[characters], character_size))
-    at, size = np.r_[at, bare], np.r_[size, np.ones(len(bare), np.int64)]
-    piece = np.r_[piece, vocabulary.byte_ids[flat[bare]]]
-
-    order = np.argsort((left[at] * len(flat) + at) * (vocabulary.longest + 1) + size)
-    at, size, piece = at[order], size[order], piece[order]
-    node = at + word[at]  # one more node for the end of each word
-    target = node + size
-    opens = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+    add(bare, 1, vocabulary.byte_ids[flat[bare]])
+
+    # Nodes stand by their distance from the end of the word, so that the sums can go backwards.
+    nodes = np.flatnonzero(counts)
+    distance = left[nodes]
+    order = np.argsort(distance.astype(np.uint16) if len(distance) and distance.max() < 1 << 16 else distance, kind="stable")
+    nodes, distance = nodes[order], distance[order]
+    counts = counts[nodes]
+    opens = np.cumsum(counts) - counts
+    slot = np.zeros(len(flat), np.int64)
+    slot[nodes] = opens
+    at, nth = np.concatenate(at), np.concatenate(nth)
+    slot = slot[at] + nth
+    target, ordered = np.empty(len(at), np.int64), np.empty(len(at), np.int64)
+    target[slot] = at + word[at] + np.concatenate(size)  # one more node for the end of each word
+    ordered[slot] = np.concatenate(piece)
+    piece = ordered
+    node = nodes + word[nodes]
     rank = np.full(len(flat) + len(sizes), -1)
-    rank[node[opens]] = np.arange(len(opens))
+    rank[node] = np.arange(len(node))
     score = vocabulary.scores[piece] * sharpness
     beyond = np.zeros(len(rank))
-    distance = left[at[opens]]
     for low, high in zip(*(lambda cut: (cut[:-1], cut[1:]))(np.r_[np.flatnonzero(np.r_[True, distance[1:] != distance[:-1]]), len(opens)]), strict=True):
         arcs = slice(opens[low], opens[high] if high < len(opens) else len(at))
         score[arcs] += beyond[target[arcs]]
-        beyond[node[opens[low:high]]] = np.logaddexp.reduceat(score[arcs], opens[low:high] - opens[low])
-    log_chance = score - beyond[node]
-    counts = np.diff(np.r_[opens, len(at)])
+        beyond[node[low:high]] = np.logaddexp.reduceat(score[arcs], opens[low:high] - opens[low])
+    log_chance = score - np.repeat(beyond[node], counts)
     total = np.cumsum(np.exp(log_chance))
     reach = np.minimum(total - np.repeat(np.r_[0, total[opens[1:] - 1]], counts), 1)
     reach[np.r_[opens[1:], len(at)] - 1] = 1
     return Lattice(first + np.arange(len(sizes)), rank, np.r_[opens, len(at)], np.repeat(np.arange(len(opens)), counts) + reach, target, piece, log_chance)
 
 
-def joined_lattices(a: Lattice, b: Lattice) -> Lattice:
-    """One lattice with the words of `a`, then those of `b`."""
-    nodes, ranks, arcs = len(a.rank), len(a.opens) - 1, len(a.target)
-    return Lattice(
-        np.r_[a.start, b.start + nodes],
-        np.r_[a.rank, np.where(b.rank < 0, -1, b.rank + ranks)],
-        np.r_[a.opens[:-1], b.opens + arcs],
-        np.r_[a.reach, b.reach + ranks],
-        np.r_[a.target, b.target + nodes],
-        np.r_[a.piece, b.piece],
-        np.r_[a.log_chance, b.log_chance],
-    )
+class GrowingArray:
+    """An array with room to take up more values without copying the earlier ones each time."""
+
+    def __init__(self, dtype: type):
+        self.room, self.size = np.empty(0, dtype), 0
+
+    def extend(self, values: np.ndarray) -> np.ndarray:
+        """Take up the values and return the whole array."""
+        size = self.size + len(values)
+        if size > len(self.room):
+            room = np.empty(max(size, 2 * len(self.room)), self.room.dtype)
+            room[: self.size] = self.room[: self.size]
+            self.room = room
+        self.room[self.size : size] = values
+        self.size = size
+        return self.room[:size]
+
+
+class GrowingLattice:
+    """A lattice to which words are added at the end."""
+
+    def __init__(self):
+        self.parts = Lattice(*map(GrowingArray, (np.int64, np.int32, np.int64, np.float64, np.int32, np.int32, np.float64)))
+
+    def extend(self, more: Lattice) -> Lattice:
+        """Take up the words of `more` and return the whole lattice."""
+        own = self.parts
+        nodes, arcs, ranks = own.rank.size, own.target.size, max(own.opens.size - 1, 0)
+        own.opens.size = ranks  # the count of arcs at the end gives way to the next node
+        return Lattice(
+            own.start.extend(more.start + nodes),
+            own.rank.extend(np.where(more.rank < 0, -1, more.rank + ranks)),
+            own.opens.extend(more.opens + arcs),
+            own.reach.extend(more.reach + ranks),
+            own.target.extend(more.target + nodes),
+            own.piece.extend(more.piece),
+            own.log_chance.extend(more.log_chance),
+        )
 
 
 class KnownWords:
@@ -168,7 +226,8 @@ class KnownWords:
         self.forget()
 
     def forget(self) -> None:
-        self.hashes, self.numbers, self.lattice = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.growing, self.lattice = GrowingLattice(), None
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each hash the word's number in the lattice, and whether the word is known."""
@@ -190,7 +249,7 @@ class KnownWords:
         example = new[example]
         added = build_lattice(data, starts[example], ends[example], self.vocabulary, self.sharpness)
         count = len(self.hashes)
-        self.lattice = joined_lattices(self.lattice, added) if self.lattice else added
+        self.lattice = self.growing.extend(added)
         numbers[new] = which + count
         merged = np.r_[self.hashes, distinct]
         order = np.argsort(merged, kind="stable")
@@ -217,19 +276,20 @@ def chosen_arcs(lattice: Lattice, rank: np.ndarray, chance: np.ndarray) -> np.nd
 
 def random_paths(lattice: Lattice, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One independent path through each of the given words: all arcs in order, and where each word's begin."""
-    active, node, who, arcs = np.arange(len(words)), lattice.start[words], [], []
-    step = 0
+    active, node, steps = np.arange(len(words)), lattice.start[words], []
+    length = np.zeros(len(words), np.int64)
     while len(active):
-        chosen = chosen_arcs(lattice, lattice.rank[node], uniform(keys[active] + np.uint64(step)))
-        who.append(active)
-        arcs.append(chosen)
+        chosen = chosen_arcs(lattice, lattice.rank[node], uniform(keys[active] + np.uint64(len(steps))))
+        steps.append((active, chosen))
+        length[active] += 1
         node = lattice.target[chosen]
         on = lattice.rank[node] >= 0
-        active, node, step = active[on], node[on], step + 1
-    if not who:
-        return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    who = np.concatenate(who)
-    return np.concatenate(arcs)[np.argsort(who, kind="stable")], np.r_[0, np.cumsum(np.bincount(who, minlength=len(words)))]
+        active, node = active[on], node[on]
+    begins = np.r_[0, np.cumsum(length)]
+    path = np.empty(begins[-1], np.int64)
+    for step, (active, chosen) in enumerate(steps):
+        path[begins[active] + step] = chosen
+    return path, begins
 
 
 def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], first: int, last: int, key: np.uint64) -> list[tuple[np.ndarray, float, float]]:
@@ -245,15 +305,22 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
     def add(path: np.ndarray, value: float, begin: int, taken: tuple[int, ...]) -> None:
         """Take the path, and bound what leaves it at each place from `begin` on."""
         steps = lattice.log_chance[path]
-        before = np.cumsum(steps) - steps
-        end = int(np.searchsorted(-before, NEGLIGIBLE - before[begin]))  # the chances fall along the path
-        rest = -np.expm1(steps[begin:end])
+        near = 256
+        while True:  # the chances fall along the path, mostly soon
+            fall = np.cumsum(-steps[begin : begin + near])
+            if fall[-1] >= NEGLIGIBLE or begin + near >= len(steps):
+                break
+            near *= 4
+        count = int(np.searchsorted(fall, NEGLIGIBLE)) + 1
+        near_steps = steps[begin : begin + count]
+        before = steps[:begin].sum() - fall[:count] - near_steps
+        rest = -np.expm1(near_steps)
         rank = _rank(lattice, path[begin])
         others = lattice.opens[rank + 1] - lattice.opens[rank] - len(taken)
         rest[0] = max(1 - np.exp(lattice.log_chance[list(taken)]).sum(), 0) if others else 0
         open_places = np.flatnonzero(rest > 1e-12)
         noise = uniform(key + _PLACE * (open_places + begin + 1).astype(np.uint64) + np.uint64((len(samples) + 1) << 40))
-        perturbed = before[begin:end][open_places] + np.log(rest[open_places]) - np.log(-np.log(noise))
+        perturbed = before[open_places] + np.log(rest[open_places]) - np.log(-np.log(noise))
         perturbed = -np.logaddexp(-value, -perturbed)
         for i in np.argsort(-perturbed)[: len(fresh) + 1]:
             place = int(open_places[i]) + begin
@@ -307,9 +374,11 @@ def marked_words(texts: Texts, vocabulary: Vocabulary) -> tuple[np.ndarray, np.n
     return data, starts, np.searchsorted(starts, bounds)
 
 
-def decode_pieces(pieces: np.ndarray, vocabulary: Vocabulary) -> bytes:
+def decode_pieces(pieces: np.ndarray | pa.Array, vocabulary: Vocabulary) -> bytes:
     """The text of a sequence of piece ids, without the space that encoding put before it."""
-    return b"".join(map(vocabulary.texts.__getitem__, pieces.tolist()))[1:]
+    _, offsets, data = vocabulary.texts.take(pa.array(pieces)).buffers()
+    ends = np.frombuffer(offsets, np.int64)
+    return data.to_pybytes()[1 : ends[len(pieces)]] if data else b""
 
 
 def sample_batches(batches: Iterator[pa.RecordBatch], path: str, samples: int, sharpness: float) -> Iterator[pa.RecordBatch]:
@@ -382,7 +451,7 @@ def decoded_texts(encoded: DataFrame, model: str, pieces_col: str = "pieces") ->
         vocabulary = load_vocabulary(model)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index(pieces_col))
-            texts = [decode_pieces(np.asarray(p.values), vocabulary).decode(errors="replace") if p.is_valid else None for p in lists]
+            texts = [decode_pieces(p.values, vocabulary).decode(errors="replace") if p.is_valid else None for p in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return own.mapInArrow(decode, StructType([*own.schema.fields, StructField("text", StringType())]))

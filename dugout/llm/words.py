@@ -92,20 +92,20 @@ def _powers_up_to(n: int) -> np.ndarray:
     return table
 
 
-def span_hasher(folded: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function from starts and ends of byte spans to their hashes.
+def span_sums(folded: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends of byte spans to sums that are equal for equal spans.
 
-    Equal spans have equal hashes wherever they stand, in every process.
+    Equal spans have equal sums wherever they stand, in every process.
     """
     power = _powers_up_to(len(folded))
     total = np.zeros(len(folded) + 1, np.uint64)
     np.cumsum(folded * power[0, : len(folded)], out=total[1:])
-    return lambda starts, ends: mixed((total[ends] - total[starts]) * power[1][starts])
+    return lambda starts, ends: (total[ends] - total[starts]) * power[1][starts]
 
 
 def span_hashes(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of byte spans, as `span_hasher` gives them."""
-    return span_hasher(folded)(starts, ends)
+    """Well-spread hashes of byte spans, equal for equal spans."""
+    return mixed(span_sums(folded)(starts, ends))
 
 
 def find_words(texts: Texts, table: np.ndarray = PLAIN_WORDS) -> Words:
