@@ -104,10 +104,9 @@ class Lattice(NamedTuple):
     """All ways through some words. The arcs that leave one node stand together."""
 
     start: np.ndarray  # first node of each word
-    rank: np.ndarray  # number of a node among those with arcs; -1 at the end of a word
-    opens: np.ndarray  # first arc by rank, and the count of all arcs
-    reach: np.ndarray  # rank plus the chance of the arcs of the node up to this one
-    target: np.ndarray  # node where the arc ends
+    opens: np.ndarray  # first arc of each node, and the count of all arcs
+    reach: np.ndarray  # node plus the chance of its arcs up to this one
+    target: np.ndarray  # node where the arc ends; -1 at the end of a word
     piece: np.ndarray
     log_chance: np.ndarray  # of the arc among all ways on from its node
 
@@ -175,7 +174,8 @@ def build_lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabu
     total = np.cumsum(np.exp(log_chance))
     reach = np.minimum(total - np.repeat(np.r_[0, total[opens[1:] - 1]], counts), 1)
     reach[np.r_[opens[1:], len(at)] - 1] = 1
-    return Lattice(first + np.arange(len(sizes)), rank, np.r_[opens, len(at)], np.repeat(np.arange(len(opens)), counts) + reach, target, piece, log_chance)
+    reach += np.repeat(np.arange(len(opens)), counts)
+    return Lattice(rank[first + np.arange(len(sizes))], np.r_[opens, len(at)], reach, rank[target], piece, log_chance)
 
 
 class GrowingArray:
@@ -200,19 +200,18 @@ class GrowingLattice:
     """A lattice to which words are added at the end."""
 
     def __init__(self):
-        self.parts = Lattice(*map(GrowingArray, (np.int64, np.int32, np.int64, np.float64, np.int32, np.int32, np.float64)))
+        self.parts = Lattice(*map(GrowingArray, (np.int64, np.int64, np.float64, np.int32, np.int32, np.float64)))
 
     def extend(self, more: Lattice) -> Lattice:
         """Take up the words of `more` and return the whole lattice."""
         own = self.parts
-        nodes, arcs, ranks = own.rank.size, own.target.size, max(own.opens.size - 1, 0)
-        own.opens.size = ranks  # the count of arcs at the end gives way to the next node
+        nodes, arcs = max(own.opens.size - 1, 0), own.target.size
+        own.opens.size = nodes  # the count of arcs at the end gives way to the next node
         return Lattice(
             own.start.extend(more.start + nodes),
-            own.rank.extend(np.where(more.rank < 0, -1, more.rank + ranks)),
             own.opens.extend(more.opens + arcs),
-            own.reach.extend(more.reach + ranks),
-            own.target.extend(more.target + nodes),
+            own.reach.extend(more.reach + nodes),
+            own.target.extend(np.where(more.target < 0, -1, more.target + nodes)),
             own.piece.extend(more.piece),
             own.log_chance.extend(more.log_chance),
         )
@@ -262,10 +261,10 @@ def uniform(keys: np.ndarray) -> np.ndarray:
     return np.clip((mixed(keys + _PLACE) >> np.uint64(11)).astype(np.float64) / (1 << 53), 1e-9, 1 - 1e-9)
 
 
-def chosen_arcs(lattice: Lattice, rank: np.ndarray, chance: np.ndarray) -> np.ndarray:
+def chosen_arcs(lattice: Lattice, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
     """For each node the arc in whose share of the chances the number falls; longer pieces, mostly likelier, come first."""
-    arc, least = lattice.opens[rank + 1] - 1, lattice.opens[rank]
-    aim = rank + chance
+    arc, least = lattice.opens[node + 1] - 1, lattice.opens[node]
+    aim = node + chance
     moving = np.flatnonzero(arc > least)
     while len(moving):
         moving = moving[lattice.reach[arc[moving] - 1] >= aim[moving]]
@@ -279,11 +278,11 @@ def random_paths(lattice: Lattice, words: np.ndarray, keys: np.ndarray) -> tuple
     active, node, steps = np.arange(len(words)), lattice.start[words], []
     length = np.zeros(len(words), np.int64)
     while len(active):
-        chosen = chosen_arcs(lattice, lattice.rank[node], uniform(keys[active] + np.uint64(len(steps))))
+        chosen = chosen_arcs(lattice, node, uniform(keys[active] + np.uint64(len(steps))))
         steps.append((active, chosen))
         length[active] += 1
         node = lattice.target[chosen]
-        on = lattice.rank[node] >= 0
+        on = node >= 0
         active, node = active[on], node[on]
     begins = np.r_[0, np.cumsum(length)]
     path = np.empty(begins[-1], np.int64)
@@ -315,8 +314,8 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
         near_steps = steps[begin : begin + count]
         before = steps[:begin].sum() - fall[:count] - near_steps
         rest = -np.expm1(near_steps)
-        rank = _rank(lattice, path[begin])
-        others = lattice.opens[rank + 1] - lattice.opens[rank] - len(taken)
+        node = _origin(lattice, path[begin])
+        others = lattice.opens[node + 1] - lattice.opens[node] - len(taken)
         rest[0] = max(1 - np.exp(lattice.log_chance[list(taken)]).sum(), 0) if others else 0
         open_places = np.flatnonzero(rest > 1e-12)
         noise = uniform(key + _PLACE * (open_places + begin + 1).astype(np.uint64) + np.uint64((len(samples) + 1) << 40))
@@ -336,22 +335,22 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
         value, parent, place, taken = heapq.heappop(bounds)
         arcs, begins = fresh[len(samples)]
         path = samples[parent][0]
-        rank = _rank(lattice, path[place])
-        others = [arc for arc in range(lattice.opens[rank], lattice.opens[rank + 1]) if arc not in taken]
+        node = _origin(lattice, path[place])
+        others = [arc for arc in range(lattice.opens[node], lattice.opens[node + 1]) if arc not in taken]
         chance = np.cumsum(np.exp(lattice.log_chance[others]))
         draws = uniform(key + np.arange(1, 3, dtype=np.uint64) + np.uint64((len(samples) + 1) << 50))
         turn = [others[min(int(np.searchsorted(chance, draws[0] * chance[-1])), len(others) - 1)]]
-        while (rank := lattice.rank[lattice.target[turn[-1]]]) >= 0:
+        while (node := lattice.target[turn[-1]]) >= 0:
             draws = uniform(draws.view(np.uint64))
-            turn.append(int(np.searchsorted(lattice.reach, rank + draws[0])))
-        word = first + int((lattice.rank[lattice.target[path[:place]]] < 0).sum()) + 1
+            turn.append(int(np.searchsorted(lattice.reach, node + draws[0])))
+        word = first + int((lattice.target[path[:place]] < 0).sum()) + 1
         add(np.concatenate([path[:place], turn, arcs[begins[word] : begins[last]]]), -value, place, (*taken, turn[0]))
     outside = -bounds[0][0] if bounds else -np.inf
     return [(path, chance, float(-np.expm1(-np.exp(min(chance - outside, 50.0))))) for path, chance in samples]
 
 
-def _rank(lattice: Lattice, arc: int) -> int:
-    """The rank of the node that the arc leaves."""
+def _origin(lattice: Lattice, arc: int) -> int:
+    """The node that the arc leaves."""
     return int(np.searchsorted(lattice.opens, arc, "right")) - 1
 
 
@@ -374,11 +373,10 @@ def marked_words(texts: Texts, vocabulary: Vocabulary) -> tuple[np.ndarray, np.n
     return data, starts, np.searchsorted(starts, bounds)
 
 
-def decode_pieces(pieces: np.ndarray | pa.Array, vocabulary: Vocabulary) -> bytes:
-    """The text of a sequence of piece ids, without the space that encoding put before it."""
-    _, offsets, data = vocabulary.texts.take(pa.array(pieces)).buffers()
-    ends = np.frombuffer(offsets, np.int64)
-    return data.to_pybytes()[1 : ends[len(pieces)]] if data else b""
+def decode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes that piece ids stand for, one after the other, and the bounds of each piece."""
+    _, offsets, data = vocabulary.texts.take(pieces).buffers()
+    return data or pa.py_buffer(b""), np.frombuffer(offsets, np.int64)[: len(pieces) + 1] if len(pieces) else np.zeros(1, np.int64)
 
 
 def sample_batches(batches: Iterator[pa.RecordBatch], path: str, samples: int, sharpness: float) -> Iterator[pa.RecordBatch]:
@@ -400,10 +398,9 @@ def sample_batches(batches: Iterator[pa.RecordBatch], path: str, samples: int, s
                 place = np.arange(len(words)) - np.repeat(bounds[:-1], counts)
                 word_keys = mixed(np.repeat(row_keys, counts) + _PLACE * place.astype(np.uint64))
                 fresh = [random_paths(known.lattice, words, mixed(word_keys + np.uint64(n))) for n in range(samples)]
-            rows, nth, pieces, chances, inclusion, decodes = [], [], [], [], [], []
+            rows, nth, pieces, chances, inclusion = [], [], [], [], []
             for row, key in enumerate(row_keys):
                 first, last = bounds[row], bounds[row + 1]
-                source = texts.data[texts.bounds[row] : texts.bounds[row + 1]].tobytes()
                 found = distinct_paths(known.lattice, fresh, first, last, key) if last > first else [(np.zeros(0, np.int64), 0.0, 1.0)]
                 for n, (arcs, chance, score) in enumerate(found, 1):
                     pieces.append(known.lattice.piece[arcs] if len(arcs) else arcs)
@@ -411,10 +408,14 @@ def sample_batches(batches: Iterator[pa.RecordBatch], path: str, samples: int, s
                     nth.append(n)
                     chances.append(chance)
                     inclusion.append(score)
-                    decodes.append(decode_pieces(pieces[-1], vocabulary) == source)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.r_[0, np.cumsum([len(p) for p in pieces])], pa.int32()), pa.array(np.concatenate(pieces).astype(np.int32))
-            )
+            bounds = np.r_[0, np.cumsum([len(p) for p in pieces])]
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(pieces).astype(np.int32)))
+            decoded, ends = decode_pieces(lists.values, vocabulary)
+            source = pa.py_buffer(texts.data)
+            decodes = []
+            for row, begin, end in zip(rows, ends[bounds[:-1]].tolist(), ends[bounds[1:]].tolist(), strict=True):
+                own = slice(*texts.bounds[row - texts.first : row - texts.first + 2].tolist())
+                decodes.append(decoded[min(begin + 1, end) : end].equals(source[own]))  # without the space before the text
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), pa.array(nth, pa.int32()), lists, pa.array(chances), pa.array(inclusion), pa.array(decodes)],
                 ["id", "nth", "pieces", "log_chance", "inclusion", "decodes"],
@@ -451,7 +452,7 @@ def decoded_texts(encoded: DataFrame, model: str, pieces_col: str = "pieces") ->
         vocabulary = load_vocabulary(model)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index(pieces_col))
-            texts = [decode_pieces(p.values, vocabulary).decode(errors="replace") if p.is_valid else None for p in lists]
+            texts = [decode_pieces(p.values, vocabulary)[0].to_pybytes()[1:].decode(errors="replace") if p.is_valid else None for p in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return own.mapInArrow(decode, StructType([*own.schema.fields, StructField("text", StringType())]))
