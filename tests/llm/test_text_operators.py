@@ -159,6 +159,16 @@ def test_sampled_segmentations_follow_their_chances():
         assert drawn == pytest.approx(p + sum(q * p / (1 - q) for other, q in chance.items() if other != pieces), abs=0.03)
 
 
+@pytest.mark.parametrize("texts", [[None, ""], [], ["x" * 70000, "", "y z"]])
+def test_texts_without_words_and_very_long_words_are_segmented(texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    keys = pa.array(range(len(texts)), pa.int64())
+    rows = pa.RecordBatch.from_arrays([keys, keys, pa.array(texts, pa.string())], ["id", "key", "text"])
+    found = [r for batch in segmentation.sample_batches(iter([rows]), path, 2, 1.0) for r in batch.to_pylist()]
+    assert all(r["decodes"] and bool(r["pieces"]) == bool(texts[r["id"]]) for r in found)
+    assert {r["id"] for r in found} == set(range(len(texts)))
+
+
 def test_encoding_and_decoding_give_the_text_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["Hello  world\n x", None, "", " lead", "é‱ ▁ \x00", "z" * 500]
