@@ -1,4 +1,4 @@
-"""Benchmark passages in training texts: rare n-gram seeds, then Smith-Waterman alignment."""
+"""Benchmark passages in training texts: n-gram seeds, then Smith-Waterman alignment."""
 
 from __future__ import annotations
 
@@ -17,15 +17,18 @@ LEAST_SCORE = 0.5
 #: Test items are searched for in blocks of about this many characters, so that a block fits every task.
 BLOCK_CHARS = 8_000_000
 _FILTER_BITS = 22
+#: Words and seed hits that are worked on together.
+_FILTER_WORDS, _ALIGNED_WORDS, _HITS = 1 << 18, 1 << 14, 1 << 20
 
 
 class Seeds(NamedTuple):
     """The seeds of one block of test items."""
 
     ids: list  # of the items
-    words: list[np.ndarray]  # of each item
+    words: np.ndarray  # of all items
+    bounds: np.ndarray  # of the words of each item
     grams: np.ndarray  # distinct n-grams, ascending
-    use: np.ndarray  # n-gram number, item number and place in the item; in find_items by n-gram number
+    use: np.ndarray  # n-gram number, item number and place in the item, by n-gram number
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str, limit: int = BLOCK_CHARS) -> Iterator[list[Row]]:
@@ -53,19 +56,9 @@ def block_seeds(block: list[Row]) -> Seeds:
             grams.append(own)
             use.append(np.column_stack([np.full(len(own), texts.first + i), np.arange(len(own))]))
     distinct, number = np.unique(np.concatenate(grams), return_inverse=True)
-    return Seeds([row.id for row in block], words, distinct, np.column_stack([number, np.concatenate(use)]).astype(np.int64))
-
-
-def rarest_seeds(seeds: Seeds, frequency: np.ndarray) -> Seeds:
-    """The rarer half of each item's n-grams, by the number of texts that have them."""
-    order = np.lexsort((seeds.use[:, 2], frequency[seeds.use[:, 0]], seeds.use[:, 1]))
-    use = seeds.use[order]
-    items, first, count = np.unique(use[:, 1], return_index=True, return_counts=True)
-    rank = np.arange(len(use)) - np.repeat(first, count)
-    use = use[rank < np.repeat((count + 1) // 2, count)]
-    use = use[np.argsort(use[:, 0], kind="stable")]
-    kept, number = np.unique(use[:, 0], return_inverse=True)
-    return seeds._replace(grams=seeds.grams[kept], use=np.column_stack([number, use[:, 1:]]))
+    use = np.column_stack([number, np.concatenate(use)]).astype(np.int64)
+    bounds = np.cumsum([0, *map(len, words)])
+    return Seeds([row.id for row in block], np.concatenate(words), bounds, distinct, use[np.argsort(number, kind="stable")])
 
 
 def seed_finder(grams: np.ndarray):
@@ -83,36 +76,85 @@ def seed_finder(grams: np.ndarray):
     return find
 
 
-def seed_frequency(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(text) to (seed, texts): in how many texts of the partition each n-gram stands."""
-    find = seed_finder(grams)
-    texts_with = np.zeros(len(grams), np.int64)
-    for batch in batches:
-        for texts in text_chunks(batch.column(0)):
-            words = find_words(texts)
-            at, number = find(*ngrams(words, SEED_WORDS))
-            owner = np.searchsorted(words.bounds, at, "right")
-            texts_with += np.bincount(np.unique(owner * len(grams) + number) % len(grams), minlength=len(grams))
-    seen = np.flatnonzero(texts_with)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(texts_with[seen])], ["seed", "texts"])
+def local_alignments(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the best Smith-Waterman score of an item within a text, and the word of the text after which it ends.
+
+    A word in common counts 1; another word, a missing one and an added one cost 1 each.
+    """
+    texts = np.ascontiguousarray(texts.T)
+    column = np.arange(len(texts) + 1, dtype=np.int32)[:, None]
+    row = np.zeros((len(texts) + 1, len(items)), np.int32)
+    best, end = np.zeros((2, len(items)), np.int64)
+    for word in items.T:
+        step = np.maximum(row - 1, 0)
+        np.maximum(step[1:], row[:-1] + 2 * (texts == word).astype(np.int32) - 1, out=step[1:])
+        step += column
+        row = np.maximum.accumulate(step, axis=0, out=step)
+        row -= column
+        top = row.max(axis=0)
+        better = np.flatnonzero(top > best)
+        best[better], end[better] = top[better], row[:, better].argmax(axis=0)
+    return best, end
+
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, in one row."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
-def local_alignment(item: np.ndarray, text: np.ndarray) -> tuple[float, int]:
-    """Best Smith-Waterman score of the item within the text, and the word of the text after which it ends.
 
-    A word in common counts 1; another word, a missing one and an added one cost 1 each. The
-    score is divided by the length of the item, so a whole exact copy has 1.
+def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Neighbours whose sizes add up to `limit` at most; a larger one stands alone."""
+    total, first = np.cumsum(sizes), 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(total, total[first] - sizes[first] + limit, "right")))
+        yield slice(first, last)
+        first = last
+
+
+def may_align(item: np.ndarray, left: np.ndarray, right: np.ndarray, seeds: Seeds, hashes: np.ndarray, least: float) -> np.ndarray:
+    """Whether each item has enough words in common with the words `left` to `right` to reach the score `least`.
+
+    An alignment pairs each word of the item with another equal word of the text, so neither
+    side has fewer equal words than the score. Different words may share a slot, which only
+    lets more pass.
     """
-    column = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    best, end = 0, 0
-    for word in item:
-        step = np.maximum(row - 1, 0)
-        np.maximum(step[1:], row[:-1] + np.where(text == word, 1, -1), out=step[1:])
-        row = np.maximum.accumulate(step + column) - column
-        if (top := int(row.argmax())) and row[top] > best:
-            best, end = int(row[top]), top
-    return best / len(item), end
+    result = np.zeros(len(item), bool)
+    lengths = seeds.bounds[item + 1] - seeds.bounds[item]
+    mask = np.uint64((1 << _FILTER_BITS) - 1)
+    slots = np.zeros(1 << _FILTER_BITS, bool)
+
+    def in_common(own: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        slots[others] = True
+        total = np.r_[0, np.cumsum(slots[own])]
+        slots[others] = False
+        ends = np.cumsum(sizes)
+        return total[ends] - total[ends - sizes]
+
+    for part in runs_within(right - left + lengths, _FILTER_WORDS):
+        salt = mixed(np.arange(1, len(item[part]) + 1, dtype=np.uint64))
+        slot = lambda words, sizes, salt=salt: (mixed(words ^ np.repeat(salt, sizes)) & mask).astype(np.int64)
+        width = right[part] - left[part]
+        of_text = slot(hashes[spread(left[part], width)], width)
+        of_item = slot(seeds.words[spread(seeds.bounds[item[part]], lengths[part])], lengths[part])
+        common = np.minimum(in_common(of_item, of_text, lengths[part]), in_common(of_text, of_item, width))
+        result[part] = common >= least * lengths[part]
+    return result
+
+
+def aligned_passages(item: np.ndarray, left: np.ndarray, right: np.ndarray, seeds: Seeds, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Score of each item within the words `left` to `right`, 1 for a whole copy, and the word after which it ends."""
+    lengths, widths = seeds.bounds[item + 1] - seeds.bounds[item], right - left
+    order = np.lexsort((widths, lengths))
+    score, end = np.zeros(len(item)), np.zeros(len(item), np.int64)
+    for same_length in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        for part in runs_within(widths[same_length], _ALIGNED_WORDS):
+            rows = same_length[part]
+            n, width = int(lengths[rows[0]]), int(widths[rows].max())
+            texts = np.zeros((len(rows), width), np.uint64)  # no word has the hash 0
+            texts[np.arange(width) < widths[rows, None]] = hashes[spread(left[rows], widths[rows])]
+            best, last = local_alignments(seeds.words[seeds.bounds[item[rows], None] + np.arange(n)], texts)
+            score[rows], end[rows] = best / n, left[rows] + last
+    return score, end
 
 
 def find_items(batches: Iterator[pa.RecordBatch], seeds: Seeds, least: float) -> Iterator[pa.RecordBatch]:
@@ -123,30 +165,34 @@ def find_items(batches: Iterator[pa.RecordBatch], seeds: Seeds, least: float) ->
         rows, items, scores, firsts, lasts = [], [], [], [], []
         for texts in text_chunks(batch.column(1)):
             words = find_words(texts)
-            at, number = find(*ngrams(words, SEED_WORDS))
-            if not len(at):
-                continue
-            times = opens[number + 1] - opens[number]
-            use = np.repeat(opens[number] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-            at = np.repeat(at, times)
-            item, place = seeds.use[use, 1], seeds.use[use, 2]
-            owner = np.searchsorted(words.bounds, at, "right") - 1
-            # Hits of one item whose copies would start within an item's length are one passage.
-            start = at - place
-            order = np.lexsort((start, item, owner))
-            owner, item, start = owner[order], item[order], start[order]
-            length = np.array([len(seeds.words[i]) for i in item])
-            apart = np.r_[True, (np.diff(owner) != 0) | (np.diff(item) != 0) | (np.diff(start) > length[1:])]
-            passages = np.flatnonzero(apart)
+            hits, numbers = find(*ngrams(words, SEED_WORDS))
+            times = opens[numbers + 1] - opens[numbers]
             found: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for first, last in zip(passages, np.r_[passages[1:], len(start)] - 1, strict=True):
-                i, o, n = int(item[first]), int(owner[first]), int(length[first])
-                left = max(int(start[first]) - n, int(words.bounds[o]))
-                right = min(int(start[last]) + 2 * n, int(words.bounds[o + 1]))
-                score, end = local_alignment(seeds.words[i], words.hashes[left:right])
-                if score >= least and score > found.get((o, i), (0,))[0]:
-                    end = left + end - int(words.bounds[o])
-                    found[o, i] = score, max(end - n, 0), end - 1
+            for part in runs_within(times, _HITS):
+                at = np.repeat(hits[part], times[part])
+                item, place = seeds.use[spread(opens[numbers[part]], times[part]), 1:].T
+                owner = np.searchsorted(words.bounds, at, "right") - 1
+                # Hits of one item whose copies would start within an item's length are one passage.
+                start = at - place
+                order = np.lexsort((start, item, owner))
+                owner, item, start = owner[order], item[order], start[order]
+                length = seeds.bounds[item + 1] - seeds.bounds[item]
+                apart = np.r_[True, (np.diff(owner) != 0) | (np.diff(item) != 0) | (np.diff(start) > length[1:])]
+                first = np.flatnonzero(apart)
+                last = np.r_[first[1:], len(start)] - 1
+                owner, item, length = owner[first], item[first], length[first]
+                # A good alignment has at most this many added or missing words.
+                slack = ((1 - least) * length).astype(np.int64) + 1
+                left = np.maximum(start[first] - slack, words.bounds[owner])
+                right = np.minimum(start[last] + length + slack, words.bounds[owner + 1])
+                likely = may_align(item, left, right, seeds, words.hashes, least)
+                owner, item, length, left, right = (x[likely] for x in (owner, item, length, left, right))
+                score, end = aligned_passages(item, left, right, seeds, words.hashes)
+                for i in np.flatnonzero(score >= least):
+                    key = int(owner[i]), int(item[i])
+                    if score[i] > found.get(key, (0,))[0]:
+                        after = int(end[i] - words.bounds[owner[i]])
+                        found[key] = float(score[i]), max(after - int(length[i]), 0), after - 1
             for (o, i), (score, begin, end) in found.items():
                 rows.append(texts.first + o)
                 items.append(seeds.ids[i])
@@ -178,12 +224,13 @@ def benchmark_matches(
 
     The score is that of the best local alignment of the item's words, 1 for a whole exact
     copy; `least` is the lowest that counts. first_word and last_word say about where it stands.
-    Words are compared without case and punctuation. A text is aligned with an item if it has
-    one of the rarer half of the item's three-word runs, counted over all texts. Items of fewer
-    than three words are too short to be evidence and are never found; neither are null texts.
-    Rows with a null id are matched too. Item ids must be integers; repeated rows match each.
+    Words are compared without case and punctuation. A text is aligned with an item wherever it
+    has any of the item's three-word runs, unless they have too few words in common for the
+    score. Items of fewer than three words are too short to be evidence and are never found;
+    neither are null texts. Rows with a null id are matched too. Item ids must be integers;
+    repeated rows match each.
 
-    Items are taken in blocks of bounded size, and all texts are read twice for each block.
+    Items are taken in blocks of bounded size, and all texts are read once for each block.
     """
     sources = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = sources.schema["id"].dataType.simpleString()
@@ -193,12 +240,7 @@ def benchmark_matches(
         seeds = block_seeds(block)
         if not len(seeds.grams):
             continue
-        counts = sources.select("text").mapInArrow(lambda batches, grams=seeds.grams: seed_frequency(batches, grams), "seed long, texts long")
-        frequency = np.zeros(len(seeds.grams), np.int64)
-        for seed, texts in counts.groupBy("seed").agg(F.sum("texts")).collect():  # at most the n-grams of the block
-            frequency[seed] = texts
-        rare = rarest_seeds(seeds, frequency)
-        result = result.union(sources.mapInArrow(lambda batches, rare=rare: find_items(batches, rare, least), schema))
+        result = result.union(sources.mapInArrow(lambda batches, seeds=seeds: find_items(batches, seeds, least), schema))
     return result
 
 

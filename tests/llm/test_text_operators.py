@@ -134,6 +134,21 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.without_benchmark_texts(table(spark, docs), benchmark).count() == 3
 
 
+def test_heavily_edited_benchmark_passages_are_found_beside_exact_copies(spark):
+    items = [(i, " ".join(passage(100 + i, 30))) for i in range(40)]
+    docs = [(1000 + i, text) for i, text in items]
+    for i, text in items:
+        edited = text.split()
+        for place in range(i % 4 + 3, 30, 5):  # every fifth word, so that most three-word runs are broken
+            edited[place] = "edited"
+        docs.append((i, " ".join(passage(200 + i, 50) + edited + passage(300 + i, 50))))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.id, r.item_id) for r in decontamination.benchmark_matches(table(spark, docs), benchmark).collect()}
+    assert got == {(i + copy, i) for i, _ in items for copy in (0, 1000)}
+    alone = {(r.id, r.item_id) for r in decontamination.benchmark_matches(table(spark, docs[40:]), benchmark).collect()}
+    assert alone == {(i, i) for i, _ in items}
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["Hello  world\n\n x", None, "", "a<|endoftext|>b", "é‱ 12345 it's", " " * 50, "x" * 3000]
