@@ -11,7 +11,10 @@ MIN_WORDS = 50
 
 
 def line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """One row per line that starts a window: the fewest lines from there with `min_words` words.
+    """Windows: from each line the fewest lines down, and from each line the fewest lines up, with `min_words` words.
+
+    The two kinds together cover every line of a run of `min_words` words without leaving it. A
+    window that is of both kinds is listed once.
 
     Columns: key, line_no, last_line, run (hash of all the lines of the window), mark (least
     line hash of the window) and mark_line. What a window holds depends on its own lines only,
@@ -31,15 +34,23 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
         .dropDuplicates(["key", "line_no"])
     )
     by_line = Window.partitionBy("key").orderBy("line_no")
-    placed = lines.withColumn("before", F.sum("words").over(by_line) - F.col("words"))
-    ahead = Window.partitionBy("key").orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
+    placed = lines.withColumn("after", F.sum("words").over(by_line)).withColumn("before", F.col("after") - F.col("words"))
+    down = Window.partitionBy("key").orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
+    up = Window.partitionBy("key").orderBy("after").rangeBetween(1 - min_words, Window.currentRow)
+    window = lambda over: F.struct(
+        F.min("line_no").over(over).alias("line_no"),
+        F.max("line_no").over(over).alias("last_line"),
+        F.sum("words").over(over).alias("n_words"),
+        F.xxhash64(F.collect_list("line_hash").over(over)).alias("run"),
+        F.min(F.struct("line_hash", "line_no")).over(over).alias("mark"),
+    )
+    both = placed.select("key", "words", window(down).alias("down"), window(up).alias("up"))
+    # A window up that is long enough without its last line is not the shortest one down.
+    only_up = F.col("up.n_words") - F.col("words") >= min_words
     return (
-        placed.withColumn("hashes", F.collect_list("line_hash").over(ahead))
-        .withColumn("last_line", F.max("line_no").over(ahead))
-        .withColumn("n_words", F.sum("words").over(ahead))
-        .withColumn("mark", F.min(F.struct("line_hash", "line_no")).over(ahead))
-        .where(F.col("n_words") >= min_words)
-        .select("key", "line_no", "last_line", F.xxhash64("hashes").alias("run"), F.col("mark.line_hash").alias("mark"), F.col("mark.line_no").alias("mark_line"))
+        both.select("key", F.explode(F.array("down", F.when(only_up, F.col("up")))).alias("window"))
+        .where(F.col("window.n_words") >= min_words)
+        .select("key", "window.line_no", "window.last_line", "window.run", F.col("window.mark.line_hash").alias("mark"), F.col("window.mark.line_no").alias("mark_line"))
     )
 
 
@@ -59,8 +70,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first = extended.groupBy("run").agg(F.min(place("line_no")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = extended.join(first, "run").where(place("line_no") != F.col("first")).select("key", "line_no", "last_line")
 
-    above = Window.partitionBy("key").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    down_to_here = Window.partitionBy("key").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    above = Window.partitionBy("key").orderBy("line_no", "last_line").rowsBetween(Window.unboundedPreceding, -1)
+    down_to_here = Window.partitionBy("key").orderBy("line_no", "last_line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         later.withColumn("opens", F.coalesce(F.col("line_no") > F.max("last_line").over(above) + 1, F.lit(True)).cast("int"))
         .withColumn("nth", F.sum("opens").over(down_to_here))

@@ -63,7 +63,7 @@ def test_longest_url_rule_wins(spark):
 
 
 def expected_lines(rows, least):
-    """Brute force: a line goes if it is in a window of `least` words that stands earlier too."""
+    """Brute force: a line goes if it is in any run of `least` words or more that stands earlier too."""
     first, gone = {}, set()
     for i, text in sorted(rows):
         lines = [(n, line.strip()) for n, line in enumerate(text.split("\n")) if line.strip()]
@@ -76,7 +76,6 @@ def expected_lines(rows, least):
                     if key in first:
                         gone |= {(i, n) for n in range(lines[start][0], lines[end][0] + 1)}
                     first.setdefault(key, i)
-                    break
     return {i: "\n".join(line for n, line in enumerate(t.split("\n")) if (i, n) not in gone) for i, t in rows}
 
 
@@ -90,6 +89,13 @@ def test_repeated_line_runs_match_brute_force(spark):
     assert line_dedup.remove_repeated_lines(table(spark, [(1, None), (1, None)])).count() == 2
 
 
+def test_short_last_lines_of_a_repeated_run_are_removed(spark):
+    run = "\n".join(" ".join(passage(n, n)) for n in (30, 31, 10))
+    rows = [(1, f"{run}\nfirst end"), (2, f"start\n{run}\nsecond end")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "start\nsecond end"}
+
+
 def test_near_copies_form_classes_and_others_stay_alone(spark):
     rows, size = [], 12
     for group in range(size):
