@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dugout.llm import decontamination, exact_dedup, near_dedup, queries, segmentation, toxicity
 from dugout.llm.rows import shared_folder
@@ -17,9 +16,7 @@ from dugout.llm.rows import shared_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
-    scores = toxicity.toxicity_scores(docs, queries.training_labels(spark, base, "toxic"))
-    toxic = scores.where(F.col("score") >= queries.TOXICITY_THRESHOLD).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic_texts(docs, queries.training_labels(spark, base, "toxic"), queries.TOXICITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

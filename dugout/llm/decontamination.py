@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from dugout.llm.rows import row_key, without_rows
 from dugout.llm.words import find_words, mixed, ngrams, text_chunks
 
 SEED_WORDS = 3
@@ -246,5 +247,6 @@ def benchmark_matches(
 
 def without_benchmark_texts(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` that hold no test item, with all their columns."""
-    hit = benchmark_matches(docs, items, least, id_col, text_col).select(F.struct("id").alias("_hit")).distinct()
-    return docs.join(hit, F.struct(F.col(id_col).alias("id")) == hit["_hit"], "left_anti")
+    key = row_key(id_col, text_col)
+    hit = benchmark_matches(docs.select(key.alias("key"), text_col), items, least, "key", text_col)
+    return without_rows(docs, hit.select("id"), key)

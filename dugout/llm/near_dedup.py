@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm.components import component_labels
-from dugout.llm.rows import checkpointed
+from dugout.llm.rows import checkpointed, without_rows
 from dugout.llm.words import Words, find_words, mixed, ngrams, text_chunks
 
 SHINGLE_WORDS = 5
@@ -78,7 +78,7 @@ def copy_hashes(words: Words) -> np.ndarray:
 
 
 def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, copy, n_words, buckets).
+    """(id, text, text_hash) to (id, text_hash, copy, n_words, buckets).
 
     The buckets are the sketches, and the pairs of neighbouring sketches as finer buckets
     beside them.
@@ -97,11 +97,12 @@ def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(texts.first, texts.last - texts.first),
+                    batch.column(2).slice(texts.first, texts.last - texts.first),
                     pa.array(copy_hashes(words)),
                     pa.array(counts, pa.int64()),
                     lists,
                 ],
-                ["id", "copy", "n_words", "buckets"],
+                ["id", "text_hash", "copy", "n_words", "buckets"],
             )
 
 
@@ -183,27 +184,15 @@ def verify_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa
         yield batch.select([0, 1]).filter(similar)
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """One row per row of `docs`: id, class_id, class_size, links and kept.
-
-    Two texts are linked when at least `least` of their words pair up in order; a class holds
-    all texts that links connect. Words are compared without case, punctuation and white
-    space. class_id is the least id of the class and `kept` marks the row that has it; links
-    counts the verified links of the row's text. Texts with equal words are one class from the
-    start, so are all texts without a word, and texts of fewer than five words have no other
-    class. Ids must be integers. Rows that repeat an id are judged each by its text; rows that
-    repeat id and text are kept or dropped together. Rows without an id are dropped if their
-    class has an id, else kept with a null class_id.
-
-    In every bucket of equal sketches, each text becomes a candidate with the bucket's least
-    text only. So a bucket of n texts makes n - 1 pairs. Two texts that a dissimilar least text
-    keeps apart in one bucket meet in the others and in the finer ones.
-    """
-    sources = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    sketched = checkpointed(sources.mapInArrow(sketch_texts, "id long, copy long, n_words long, buckets array<long>"))
+def classified_rows(docs: DataFrame, id_col: str, text_col: str, least: float) -> DataFrame:
+    """The columns of `near_duplicates`, and text_hash of the row's text."""
+    known_id = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    sources = docs.select(known_id.alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    sketched = checkpointed(sources.mapInArrow(sketch_texts, "id long, text_hash long, copy long, n_words long, buckets array<long>"))
     # A text goes by its least id and its hash, so that ids need not be unique.
     node = F.struct("id", "copy")
-    named = sketched.groupBy("copy").agg(F.min(node).alias("node"))
+    first = sketched.groupBy("copy").agg(F.min(F.struct("id", "copy", "text_hash")).alias("first"))
+    named = first.select("copy", F.struct("first.id", "first.copy").alias("node"), F.col("first.text_hash").alias("first_hash"))
     texts = checkpointed(
         sketched.withColumn("node", node)
         .join(named.select("node"), "node", "left_semi")
@@ -242,20 +231,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = component_labels(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     classes = named.join(labels, "node", "left").join(degree, "node", "left")
-    rows = sketched.select("id", "copy").join(classes.select("copy", F.coalesce("label", "node").alias("class"), "links"), "copy")
+    classes = classes.select("copy", F.coalesce("label", "node").alias("class"), "links", "first_hash")
+    rows = sketched.select("id", "copy", "text_hash").join(classes, "copy")
     sizes = rows.groupBy("class").agg(F.count("*").alias("class_size"))
     known = lambda value: F.when(value != NO_ID, value)
+    named_row = (F.col("id") == F.col("class.id")) & (F.col("copy") == F.col("class.copy")) & (F.col("text_hash") == F.col("first_hash"))
     return rows.join(sizes, "class").select(
         known(F.col("id")).alias("id"),
         known(F.col("class.id")).alias("class_id"),
         "class_size",
         F.coalesce("links", F.lit(0)).alias("links"),
-        ((F.col("id") == F.col("class.id")) & (F.col("copy") == F.col("class.copy"))).alias("kept"),
+        named_row.alias("kept"),
+        "text_hash",
     )
 
 
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """One row per row of `docs`: id, class_id, class_size, links and kept.
+
+    Two texts are linked when at least `least` of their words pair up in order; a class holds
+    all texts that links connect. Words are compared without case, punctuation and white
+    space. class_id is the least id of the class and `kept` marks the row that has it; links
+    counts the verified links of the row's text. Texts with equal words are one class from the
+    start, so are all texts without a word, and texts of fewer than five words have no other
+    class. Ids must be integers. Rows that repeat an id are judged each by its text; rows that
+    repeat id and text are marked alike. Rows without an id are dropped if their class has an
+    id, else kept with a null class_id.
+
+    In every bucket of equal sketches, each text becomes a candidate with the bucket's least
+    text only. So a bucket of n texts makes n - 1 pairs. Two texts that a dissimilar least text
+    keeps apart in one bucket meet in the others and in the finer ones.
+    """
+    return classified_rows(docs, id_col, text_col, least).drop("text_hash")
+
+
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """The rows of `docs` that `near_duplicates` keeps, with all their columns."""
-    dropped = near_duplicates(docs, id_col, text_col, least).where("not kept")
-    dropped = dropped.select(F.struct("id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.struct(F.col(id_col).cast("long").alias("id")) == dropped["_dropped"], "left_anti")
+    """The rows of `docs` that `near_duplicates` keeps, with all their columns; of rows that repeat id and text, one."""
+    dropped = classified_rows(docs, id_col, text_col, least).where("not kept").select(F.struct("id", "text_hash"))
+    key = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    return without_rows(docs, dropped, key, once=True)

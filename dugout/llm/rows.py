@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,19 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"))
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame, key: Column, once: bool = False) -> DataFrame:
+    """The rows of `docs` whose `key` is not among the keys that `dropped`, a table of one column, holds.
+
+    With `once`, one row stays of those with equal keys.
+    """
+    gone = dropped.toDF("_gone").distinct()
+    keyed = docs.withColumn("_key", key)
+    left = keyed.join(gone, keyed["_key"] == gone["_gone"], "left_anti")
+    if once:
+        left = left.withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_nth = 1").drop("_nth")
+    return left.drop("_key")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """`df` written to the shared checkpoint folder, so that a lost executor costs no rerun."""
     context = df.sparkSession.sparkContext

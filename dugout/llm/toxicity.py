@@ -13,10 +13,11 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.llm import linear
+from dugout.llm.rows import row_key, without_rows
 from dugout.llm.words import PLAIN_WORDS, Texts, byte_classes, find_words, mixed, span_hashes, text_chunks
 
 #: The letters that a character may stand for.
@@ -190,6 +191,20 @@ def toxicity_scores(
     ones. Null counts as empty, and an empty text gets the score of a text without words.
     Repeated rows get equal scores; other columns of `docs` are ignored.
     """
+    return scored(docs, labels, F.col(id_col), id_col, text_col, sample)
+
+
+def scored(docs: DataFrame, labels: DataFrame, key: Column, id_col: str, text_col: str, sample: int) -> DataFrame:
+    """(id, score) for each row of `docs`, where id is its `key`."""
     extract = partial(word_indicators, model=character_model(docs, text_col))
     model = linear.fit(docs, labels, extract, id_col, text_col, sample)
-    return linear.score(docs, model, extract, id_col, text_col)
+    return linear.score(docs.select(key.alias("key"), text_col), model, extract, "key", text_col)
+
+
+def without_toxic_texts(
+    docs: DataFrame, labels: DataFrame, threshold: float, id_col: str = "doc_id", text_col: str = "text", sample: int = linear.SAMPLE_TEXTS
+) -> DataFrame:
+    """The rows of `docs` whose toxicity score is below `threshold`, with all their columns."""
+    key = row_key(id_col, text_col)
+    toxic = scored(docs, labels, key, id_col, text_col, sample).where(F.col("score") >= threshold)
+    return without_rows(docs, toxic.select("id"), key)

@@ -155,6 +155,29 @@ def test_heavily_edited_benchmark_passages_are_found_beside_exact_copies(spark):
     assert alone == {(i, i) for i, _ in items}
 
 
+def test_rows_are_dropped_by_id_and_text(spark):
+    leak, *others = (" ".join(passage(700 + n, 60)) for n in range(6))
+    toxic = "you total idiot and stupid moron"  # made up for this test
+    clean = [(None, others[0]), (None, others[1]), (7, others[2])]
+    unique = lambda docs: sorted((str(r.doc_id), r.text) for r in docs.collect())
+    left = sorted((str(i), t) for i, t in clean)
+
+    copies = [*clean, (None, others[3]), (7, others[3]), (8, others[3]), (8, others[3]), (8, others[3].upper())]
+    for without in (exact_dedup.without_duplicates, near_dedup.without_near_duplicates):
+        got = unique(without(table(spark, copies)))
+        assert [row for row in got if row[1].lower() != others[3]] == left and len(got) == len(left) + 1
+        assert {i for i, t in got if t.lower() == others[3]} <= {"7", "8"}
+
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert unique(decontamination.without_benchmark_texts(table(spark, [*clean, (None, leak), (7, leak)]), benchmark)) == left
+
+    labelled = [(100 + i, toxic if i % 2 else others[4]) for i in range(60)]
+    labels = spark.createDataFrame([(i, int(t == toxic)) for i, t in labelled], "id long, label int")
+    mild = [(i, f"{others[4]} {n}") for n, i in enumerate([None, None, 7])]
+    got = unique(toxicity.without_toxic_texts(table(spark, [*mild, (None, toxic), (7, toxic), *labelled]), labels, 0.5))
+    assert [row for row in got if row[1] != others[4]] == sorted((str(i), t) for i, t in mild)
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["Hello  world\n\n x", None, "", "a<|endoftext|>b", "é‱ 12345 it's", " " * 50, "x" * 3000]
