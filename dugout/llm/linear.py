@@ -102,12 +102,15 @@ def extract_rows(batches: Iterator[pa.RecordBatch], extract: Extractor) -> Itera
 def fit(docs: DataFrame, labels: DataFrame, extract: Extractor, id_col: str, text_col: str, sample: int = SAMPLE_TEXTS) -> Model:
     """The model of `labels` (id, label 0 or 1) on the texts of `docs`.
 
-    Rows without a label are left out. At most `sample` labelled texts are used. With one class
-    only, or none, every text gets the share of positive labels (0.5 if there are none).
+    Rows without a label are left out. At most `sample` labelled texts are used, one for each
+    id, however often it repeats. With one class only, or none, every text gets the share of
+    positive labels (0.5 if there are none).
     """
     chosen = labels.where("id is not null and label is not null").orderBy(F.xxhash64("id"), "id").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = texts.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(
+    row = F.struct(F.col("label").cast("int").alias("label"), "text")
+    single = texts.groupBy("id").agg(F.min_by(row, F.struct(F.xxhash64("text"), "label")).alias("row"))
+    rows = single.select("row.label", "row.text").mapInArrow(
         lambda batches: extract_rows(batches, extract), "label int, features array<int>"
     )
     table = rows.toArrow()  # at most `sample` rows

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from dugout.llm import decontamination, exact_dedup, line_dedup, near_dedup, segmentation, token_counts, toxicity, url_filters, warc
+from dugout.llm import decontamination, exact_dedup, line_dedup, linear, near_dedup, segmentation, token_counts, toxicity, url_filters, warc
 from dugout.llm.words import find_words, ngrams, text_chunks
 
 WORDS = [f"w{i}" for i in range(4000)]
@@ -223,6 +223,15 @@ def test_encoding_and_decoding_give_the_text_back(spark):
     assert collections.Counter(r.id for r in got) == {0: 3, 1: 1, 2: 1, 3: 3, 4: 2, 5: 3}  # 4 has no third way
 
 
+def test_a_repeated_id_is_one_text_of_the_training_sample(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(linear, "log_count_ratios", lambda texts, positive: sizes.append(len(texts)) or np.zeros(linear.FEATURES))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "id long, label int")
+    docs = table(spark, [(i, f"text {i}") for i in range(6)] + [(1, f"again {n}") for n in range(200)])
+    toxicity.toxicity_scores(docs, labels)
+    assert sizes == [6]
+
+
 def test_disguised_words_are_restored(spark):
     # Made-up insults in disguise.
     docs = table(spark, [(i, "the idiot is a stupid moron and a total loser") for i in range(20)] + [(99, None)])
