@@ -130,15 +130,48 @@ def parse_record(data: bytes) -> tuple[dict, int]:
     }, end + 4
 
 
-def _read_member(content: memoryview, start: int) -> tuple[bytes, int]:
-    """What the gzip member at `start` holds and where it ends."""
+def _record_at(data: bytes, place: int) -> tuple[dict, int]:
+    """`parse_record` at `place`, without a copy of all that follows the record."""
+    gap = data.find(b"\r\n\r\n", place)
+    if gap < 0:
+        raise ValueError("no WARC header")
+    size = re.search(rb"(?i)\r\ncontent-length[ \t]*:[ \t]*(\d{1,18})[ \t]*\r\n", data[place : gap + 2])
+    return parse_record(data[place : gap + 4 + (int(size[1]) + 4 if size else 0)])
+
+
+def _read_member(content: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at `start` holds, where it ends, and its damage; if damaged, all that comes before the error."""
     inflate, parts, at = zlib.decompressobj(31), [], start
     while not inflate.eof:
         if at >= len(content):
-            raise ValueError("member is cut off")
-        parts.append(inflate.decompress(content[at : at + _STEP]))
+            return b"".join(parts), at, "member is cut off"
+        before = inflate.copy()
+        try:
+            parts.append(inflate.decompress(content[at : at + _STEP]))
+        except zlib.error as error:
+            while True:  # byte by byte up to the error
+                try:
+                    parts.append(before.decompress(content[at : at + 1]))
+                except zlib.error:
+                    return b"".join(parts), at, str(error)
+                at += 1
         at += _STEP
-    return b"".join(parts), min(at, len(content)) - len(inflate.unused_data)
+    return b"".join(parts), min(at, len(content)) - len(inflate.unused_data), None
+
+
+def _records_within(data: bytes) -> tuple[list[dict], int, str | None]:
+    """The valid records of a member's content, where the last one ends, and the first check that failed."""
+    found, place, end, problem = [], 0, 0, None
+    while 0 <= place < len(data):
+        try:
+            record, size = _record_at(data, place)
+        except ValueError as error:
+            problem = problem or str(error)
+            place = data.find(VERSION_LINE, place + 1)
+            continue
+        found.append(record)
+        place = end = place + size
+    return found, end, problem
 
 
 def salvage(content: bytes) -> Iterator[dict]:
@@ -146,42 +179,58 @@ def salvage(content: bytes) -> Iterator[dict]:
 
     Records may be gzip members, with one or more records each, or stand uncompressed. After a
     failed check the search goes on at the next member start or version line, until one holds
-    a valid record; all bytes up to there are one gap.
+    a valid record; all bytes up to there are one gap. A damaged member gives its valid records
+    too, before and after a bad record and up to an error of the compression; the gap then
+    starts where the member does. Records without a digest are checked by their length only.
     """
     view, at, gap, problem = memoryview(content), 0, None, None
     while at < len(content):
+        fault, after = None, at + 1
         try:
             if content.startswith(MEMBER_START, at):
-                data, end = _read_member(view, at)
-                found, place = [], 0
-                while place < len(data):
-                    record, size = parse_record(data[place:] if place else data)
-                    found.append(record)
-                    place += size
+                data, end, damage = _read_member(view, at)
+                found, size, fault = _records_within(data)
+                fault = damage or fault
+                if fault and not found:
+                    raise ValueError(fault)
+                if damage:  # the next member may start anywhere after the last valid record
+                    inflate = zlib.decompressobj(31)
+                    inflate.decompress(view[at:], size)
+                    after = len(content) - len(inflate.unconsumed_tail)
             elif content.startswith(VERSION_LINE, at):
-                size = re.search(rb"(?i)\r\ncontent-length: *(\d{1,18})\r\n", view[at : at + _STEP])
-                record, length = parse_record(content[at : at + _STEP + int(size[1])] if size else b"")
-                found, end = [record], at + length
+                record, length = _record_at(content, at)
+                found, end, damage = [record], at + length, None
             else:
                 raise ValueError("neither a member nor a version line")
             if gap is not None and not found:
                 raise ValueError("no record")
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             if gap is None:
                 gap, problem = at, str(error)
-            later = [p for p in (content.find(MEMBER_START, at + 1), content.find(VERSION_LINE, at + 1)) if p >= 0]
-            at = min(later, default=len(content))
+            at = _next_start(content, after)
             continue
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
+        if damage:
+            end = _next_start(content, after)
         for record in found:
             yield {"offset": at, "length": end - at, **record}
+        if damage:
+            gap, problem = at, fault
+        elif fault:
+            yield {"offset": at, "length": end - at, "problem": fault}
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(content) - gap, "problem": problem}
 
 
+def _next_start(content: bytes, after: int) -> int:
+    """The next member start or version line from `after` on, or the end."""
+    later = [p for p in (content.find(MEMBER_START, after), content.find(VERSION_LINE, after)) if p >= 0]
+    return min(later, default=len(content))
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records and gaps of the archives in `folder`, with the columns of RECORDS.
 

@@ -258,3 +258,16 @@ def test_archives_are_read_back_and_damage_is_set_aside(spark, scratch):
     assert [r.get("record_id") for r in found] == ["0", None, "2", "3", None]
     assert found[1]["offset"] == len(members[0]) and found[1]["length"] == len(broken) + 4
     assert list(warc.salvage(b"")) == []
+
+
+@pytest.mark.parametrize("level", [0, 9])
+def test_valid_records_of_damaged_members_are_kept(level):
+    texts = [np.random.default_rng(i).bytes(300) for i in range(5)]
+    records = [warc.warc_record(i, None, t, hashlib.sha1(t).hexdigest(), 300, None) for i, t in enumerate(texts)]
+    ids = lambda content: [r.get("record_id") for r in warc.salvage(content)]
+    spoilt = records[1][:-50] + b"?" + records[1][-49:]  # damaged on purpose
+    stream = gzip.compress(b"".join([records[0], spoilt, *records[2:4]]), level)
+    assert ids(stream + gzip.compress(records[4])) == ["0", "2", "3", None, "4"]
+    whole = gzip.compress(b"".join(records[:4]), level)
+    assert ids(whole[:-100]) == ["0", "1", "2", None]
+    assert ids(whole[:-100] + gzip.compress(records[4])) == ["0", "1", "2", None, "4"]
