@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, exact_dedup, line_dedup, near_dedup, quality, segmentation, token_counts, toxicity, url_filters, warc
+from dugout.llm import decontamination, exact_dedup, licenses, line_dedup, near_dedup, quality, segmentation, token_counts, toxicity, url_filters, warc
 
 #: verdict, host, path
 URL_RULES = (
@@ -111,3 +111,21 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_dedup.near_duplicates(table(spark, base, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Which licences every document names or quotes, where it names them, and how whole the best find is."""
+    found = licenses.license_spans(table(spark, base, "documents"))
+    names = F.filter("spans", lambda span: span["named"])
+    starts = F.transform(names, lambda span: span["first_word"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda span: span["cover"])), F.lit(0.0)).alias("score"),
+    )
