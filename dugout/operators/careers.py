@@ -143,3 +143,21 @@ def team_season_batting(batting: DataFrame) -> DataFrame:
         F.count_distinct("playerID").alias("players"),
         *[sum0(c).alias(c) for c in ["AB", "R", "H", "HR"]],
     )
+
+
+REPORT_KEYS = ["lgID", "teamID", "yearID"]
+
+
+def batting_report(batting: DataFrame) -> DataFrame:
+    """Batting sums and players for every combination of league, team and season, down to the grand total.
+
+    ``level`` names the columns a row is about, so a null in the data stays apart from a column left
+    out.  Rows are first summed per player and team season; only those sums are repeated for the eight
+    levels."""
+    sums = ["AB", "R", "H", "HR"]
+    rows = batting.groupBy(*REPORT_KEYS, "playerID").agg(*[sum0(c).alias(c) for c in sums])
+    kept = [F.when(F.grouping(c) == 0, F.lit(c)) for c in REPORT_KEYS]
+    report = rows.cube(*REPORT_KEYS).agg(
+        F.concat_ws("+", *kept).alias("level"), F.count_distinct("playerID").alias("players"), *[F.sum(c).alias(c) for c in sums])
+    level = F.when(F.col("level") == "", F.lit("all")).otherwise(F.col("level"))
+    return report.select(level.alias("level"), *REPORT_KEYS, "players", *sums, round_scaled_half_even(div_or_null(F.col("H"), F.col("AB")), 3).alias("BA"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dugout.session import small_side
@@ -91,3 +91,29 @@ def flagged_players(levels: DataFrame, flagged_teams: DataFrame) -> DataFrame:
     """(playerID, flagged): true if any row has a listed teamID, whatever the year."""
     return flag_team_rows(levels, flagged_teams).groupBy("playerID").agg(
         F.bool_or("_flagged").alias("flagged"))
+
+
+def last_names(keys: DataFrame, teams: DataFrame) -> DataFrame:
+    """(teamID, yearID, name) for each key: the team's name in its latest row up to that year.
+
+    The name is null if that row's is, and the teamID itself if the team has no row so far.  Keys
+    and team rows of a team are put in order together, and each key takes the last row before it."""
+    known = team_names(teams).select("teamID", "yearID", F.lit(0).alias("key"), F.struct("name").alias("row"))
+    asked = keys.select("teamID", "yearID", F.lit(1).alias("key")).distinct()
+    so_far = Window.partitionBy("teamID").orderBy("yearID", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = known.unionByName(asked, allowMissingColumns=True).withColumn("row", F.last("row", ignorenulls=True).over(so_far))
+    name = F.when(F.col("row").isNull(), F.col("teamID")).otherwise(F.col("row.name"))
+    return rows.where("key = 1").select("teamID", "yearID", name.alias("name"))
+
+
+def team_timeline(members: DataFrame, teams: DataFrame) -> DataFrame:
+    """Unbroken runs of seasons of each player with a team, under the team's name at the run's end.
+
+    ``members`` has distinct (playerID, teamID, yearID).  In a run the year less its number in order
+    stays the same.  Names are looked up once for each team and last year, not for each player."""
+    in_order = Window.partitionBy("playerID", "teamID").orderBy("yearID")
+    numbered = members.withColumn("run", F.col("yearID") - F.row_number().over(in_order))
+    runs = numbered.groupBy("playerID", "teamID", "run").agg(
+        F.min("yearID").alias("first_year"), F.max("yearID").alias("last_year"), F.count(F.lit(1)).alias("seasons"))
+    names = last_names(runs.select("teamID", F.col("last_year").alias("yearID")), teams).withColumnsRenamed({"yearID": "last_year", "name": "team_name"})
+    return runs.join(names, ["teamID", "last_year"]).select("playerID", "teamID", "first_year", "last_year", "seasons", "team_name")

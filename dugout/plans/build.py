@@ -317,6 +317,17 @@ class CareerBuild:
         """Pool profiles plus two-way copies: the exported rows."""
         return self.pool_profiles.unionByName(self.variants.select(*PROFILE_COLUMNS))
 
+    @cached_property
+    def statistics(self) -> DataFrame:
+        """(id, role) and the career statistics of every exported row, without its other fields.
+        A two-way copy has the statistics of its own role only."""
+        own = self.careers.where(F.col("role").isNotNull())
+        stats = [*BATTING_BLANKED, *PITCHING_BLANKED]
+        copies = own.join(small_side(self.two_way_frame().select("playerID")), "playerID")
+        other_role = F.when(F.col("role") == "position", F.lit("starter")).otherwise(F.lit("position"))
+        return own.select(F.col("playerID").alias("id"), "role", *stats).unionByName(
+            copies.select(variant_id(F.col("playerID")).alias("id"), other_role.alias("role"), *stats))
+
     @cached_property
     def owned_profiles(self) -> DataFrame:
         """Exported rows with owner, the pool player each row belongs to."""

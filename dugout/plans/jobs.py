@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.text import norm_name, strip_id, trunc_id
-from dugout.operators import (biography, careers, cohorts, corrections, crosswalk, honours, linkage, positions, quality,
-                              ranking, teams)
+from dugout.operators import (biography, careers, cohorts, corrections, crosswalk, eras, evidence, honours, linkage,
+                              positions, quality, ranking, spelling, teammates, teams)
 from dugout.plans.build import CareerBuild, Rules
-from dugout.session import new_work_dir
+from dugout.session import new_work_dir, stored
 from dugout.sources.tables import Tables, read_people, read_table
 
 FACT_TABLES = ["batting", "pitching", "fielding"]
@@ -119,6 +119,32 @@ def era_cohort(spark: SparkSession, base_dir: str, from_year: int = 1920, to_yea
         "playerID", "role", "firstYear", "lastYear")
 
 
+def batting_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batting totals by league, team and season at every level of detail."""
+    return careers.batting_report(Tables(spark, base_dir).batting)
+
+
+def era_adjusted_careers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Career rates relative to the league averages of the seasons played."""
+    t = Tables(spark, base_dir)
+    return eras.era_adjusted_careers(t.batting, t.pitching)
+
+
+def career_date_check(spark: SparkSession, base_dir: str, from_year: int = 1920, to_year: int = 1950) -> DataFrame:
+    """Career spans and the era filter beside debut and final-game dates from a second source."""
+    t = Tables(spark, base_dir)
+    return eras.career_date_check(careers.career_span(t.batting, t.pitching), t.debuts, from_year, to_year)
+
+
+def players_per_span(spark: SparkSession, base_dir: str, sketches: DataFrame | None = None) -> DataFrame:
+    """About how many players fielded in each span of seasons, read from stored ``sketches`` of the seasons.
+
+    Without any they are made from the fielding table and written first."""
+    if sketches is None:
+        sketches = stored(eras.season_sketches(Tables(spark, base_dir).fielding), "season_sketches")
+    return eras.players_per_span(sketches)
+
+
 # ---- biography -----------------------------------------------------------------------
 def player_full_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return CareerBuild(spark, base_dir).full_names
@@ -161,16 +187,47 @@ def unlinked_foreign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def player_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-to-one links between people players and foreign IDs; birth years tell namesakes apart."""
+    players, foreign = named_players(spark, base_dir), named_foreign_ids(spark, base_dir)
+    return crosswalk.player_crosswalk(players, foreign)
+
+
+def named_players(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(id, name_key, truncated, year) of each people player: match keys and birth year."""
     b = CareerBuild(spark, base_dir)
     people = b.people_first.select("playerID", F.col("birthYear").alias("year"))
-    players = b.full_names.join(people, "playerID").select(
+    return b.full_names.join(people, "playerID").select(
         F.col("playerID").alias("id"), norm_name(F.col("fullName")).alias("name_key"),
         trunc_id(F.col("playerID")).alias("truncated"), "year")
-    ages = b.t.war_bat.select("player_ID", "year_ID", "age").unionByName(b.t.war_pit.select("player_ID", "year_ID", "age"))
+
+
+def named_foreign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same of each foreign ID, born in the earliest year that its seasons and ages allow."""
+    t = Tables(spark, base_dir)
+    ages = t.war_bat.select("player_ID", "year_ID", "age").unionByName(t.war_pit.select("player_ID", "year_ID", "age"))
     born = ages.groupBy("player_ID").agg(F.min(F.col("year_ID") - F.col("age")).alias("year"))
-    foreign = foreign_id_keys(spark, base_dir).join(born, "player_ID").select(
+    return foreign_id_keys(spark, base_dir).join(born, "player_ID").select(
         F.col("player_ID").alias("id"), "name_key", "truncated", "year")
-    return crosswalk.player_crosswalk(players, foreign)
+
+
+def name_link_candidates(spark: SparkSession, base_dir: str, edits: int = 2) -> DataFrame:
+    """Players and foreign IDs without an equal ID whose names are at most ``edits`` edits apart."""
+    players, foreign = (side(spark, base_dir).select("id", F.col("name_key").alias("name"), "year") for side in (named_players, named_foreign_ids))
+    pairs = spelling.near_names(players.join(foreign.select("id"), "id", "left_anti"), foreign.join(players.select("id"), "id", "left_anti"), edits)
+    return pairs.toDF("playerID", "foreign_ID", "distance")
+
+
+def scored_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links between people players and foreign IDs by name, birth year and team seasons, each with its probability."""
+    t = Tables(spark, base_dir)
+    sides = []
+    for named, tables, columns in (
+        (named_players, (t.batting, t.pitching), ["playerID", "teamID", "yearID"]),
+        (named_foreign_ids, (t.war_bat, t.war_pit), ["player_ID", "team_ID", "year_ID"]),
+    ):
+        rows = named(spark, base_dir)
+        seasons = [table.select(*columns).toDF("id", "team", "season") for table in tables]
+        sides.append(evidence.persons(rows.select("id", F.col("name_key").alias("name")), rows.select("id", "year"), seasons[0].unionByName(seasons[1])))
+    return evidence.scored_links(*sides)
 
 
 def hall_of_fame_standards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,6 +414,19 @@ def team_year_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return teams.team_year_names(t.batting, t.pitching, t.teams)
 
 
+def team_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each player's unbroken runs of seasons with a team, under the team's name at the time."""
+    t = Tables(spark, base_dir)
+    return teams.team_timeline(teammates.memberships(t.batting, t.pitching), t.teams)
+
+
+def teammate_distance(spark: SparkSession, base_dir: str, start: str | None = None) -> DataFrame:
+    """How many teammates link each player to ``start`` (default: the largest playerID), and through whom."""
+    t = Tables(spark, base_dir)
+    members = teammates.memberships(t.batting, t.pitching)
+    return teammates.teammate_distance(members, start or members.agg(F.max("playerID")).first()[0])
+
+
 def flagged_league_players(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     rows = t.batting.select("playerID", "teamID").unionByName(t.pitching.select("playerID", "teamID"))

@@ -12,10 +12,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.operators import linkage, quality, ranking
-from dugout.plans.build import VARIANT_SUFFIX, CareerBuild, Rules
+from dugout.operators import linkage, quality, ranking, similarity
+from dugout.plans.build import BATTING_BLANKED, PITCHING_BLANKED, VARIANT_SUFFIX, CareerBuild, Rules
 from dugout.plans.jobs import correction_audit_of
-from dugout.session import new_work_dir, small_side
+from dugout.session import new_work_dir, small_side, stored
 from dugout.sources import files, schemas
 from dugout.sources.csv_tables import csv_tables
 from dugout.sources.tables import Tables
@@ -191,3 +191,18 @@ def release_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         F.when(change == "changed", differing).otherwise(F.array().cast("array<string>")).alias("fields"),
         F.col("old.WAR").alias("WAR_before"), F.col("new.WAR").alias("WAR_after"),
     ).where(F.col("change").isNotNull())
+
+
+# Statistics by which the profiles of a role are compared: those that a two-way copy of the role keeps.
+COMPARED = {"position": BATTING_BLANKED, "starter": PITCHING_BLANKED, "reliever": PITCHING_BLANKED}
+
+
+def similar_players(spark: SparkSession, base_dir: str, k: int = 5, rules: Rules | None = None,
+                    export_dir: str | None = None) -> DataFrame:
+    """The k profiles of the same role that are nearest by career statistics, for each exported profile.
+
+    Each statistic counts as its rank within the role, from 0 to 1.  Profiles come from the export at
+    ``export_dir``, or else their statistics are computed alone."""
+    rows = read_profiles(spark, export_dir) if export_dir else CareerBuild(spark, base_dir, rules).statistics
+    points = stored(similarity.percentile_features(rows, COMPARED), "similar_players")
+    return similarity.nearest_rows(points, k).select("id", "rank", F.col("group").alias("role"), "similar_id", "distance")

@@ -25,6 +25,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, f"{name}/{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written to a work folder of its own and read again, so that later steps do not repeat
+    its plan and a lost executor costs no rerun."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context's checkpoint directory at spark.checkpoint.dir when needed."""
     if spark.sparkContext.getCheckpointDir() is None:

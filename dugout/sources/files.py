@@ -73,19 +73,30 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     )
 
 
-def _runs(spark: SparkSession, path: str) -> list[str]:
+def _runs(spark: SparkSession, path: str, start: str = "run-") -> list[str]:
     """Names of the run folders under ``path``, newest first, complete or not."""
     hpath, fs = _hadoop_path(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    return sorted((n for n in names if n.startswith("run-")), reverse=True)
+    return sorted((n for n in names if n.startswith(start)), reverse=True)
+
+
+def complete_folders(spark: SparkSession, path: str, start: str) -> list[str]:
+    """The folders under ``path`` whose names begin with ``start`` and whose write has finished, newest first."""
+    folders = [f"{path.rstrip('/')}/{name}" for name in _runs(spark, path, start)]
+    return [folder for folder in folders if path_exists(spark, f"{folder}/_SUCCESS")]
 
 
 def current_run(spark: SparkSession, path: str) -> str:
-    """The newest complete run under ``path``; ``path`` itself when it holds plain files."""
-    for name in _runs(spark, path):
+    """The newest complete run under ``path``; ``path`` itself when it holds plain files.
+
+    Raises FileNotFoundError when runs were started there and none has finished."""
+    runs = _runs(spark, path)
+    for name in runs:
         run = f"{path.rstrip('/')}/{name}"
         if path_exists(spark, f"{run}/_SUCCESS"):
             return run
+    if runs:
+        raise FileNotFoundError(f"{path} holds no complete output, only that of {len(runs)} runs that did not finish")
     return path
 
 
@@ -112,4 +123,4 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("mode", "FAILFAST").json(current_run(spark, path))
 
 
-__all__ = ["NULL_TOKENS", "current_run", "is_file", "path_exists", "read_csv_table", "read_json_lines", "write_json_lines"]
+__all__ = ["NULL_TOKENS", "complete_folders", "current_run", "is_file", "path_exists", "read_csv_table", "read_json_lines", "write_json_lines"]

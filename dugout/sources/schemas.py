@@ -58,6 +58,7 @@ HALL_OF_FAME = _schema(
     "playerID string, yearid long, votedBy string, ballots long, needed long, votes long, "
     "inducted string, category string"
 )
+DEBUTS = _schema("playerID string, debut string, finalGame string")
 COUNTRY_CODES = _schema("country string, code string")
 FLAGGED_TEAMS = _schema("teamID string")
 
@@ -72,6 +73,7 @@ TABLES = {
     "awards_players": AWARDS_PLAYERS,
     "allstar_full": ALLSTAR_FULL,
     "hall_of_fame": HALL_OF_FAME,
+    "debuts": DEBUTS,
     "country_codes": COUNTRY_CODES,
     "flagged_teams": FLAGGED_TEAMS,
 }

@@ -120,6 +120,10 @@ class Tables:
     def hall_of_fame(self) -> DataFrame:
         return self._read("hall_of_fame")
 
+    @cached_property
+    def debuts(self) -> DataFrame:
+        return self._read("debuts")
+
     @cached_property
     def country_codes(self) -> DataFrame:
         return self._read("country_codes")

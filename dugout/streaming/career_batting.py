@@ -19,9 +19,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dugout.functions.numeric import div_or_null, round_scaled_half_even, sum0
 from dugout.session import new_work_dir, work_dir
-from dugout.sources.files import is_file, path_exists
+from dugout.sources.files import path_exists
 from dugout.sources.schemas import BATTING
 from dugout.sources.tables import table_path
+from dugout.streaming.arrivals import arriving_rows
 
 MEASURES = ["G", "AB", "H", "HR", "BB", "HBP", "SF", "SH"]
 # Schema of the stored totals table: the running sums and the micro-batch that wrote them.
@@ -54,12 +55,7 @@ def run_stream(spark: SparkSession, source: str, checkpoint_dir: str, totals_dir
                max_files_per_trigger: int = 1) -> None:
     """Consume every file now available at ``source`` (a folder of Parquet files, or
     one Parquet file) and stop."""
-    reader = spark.readStream.schema(BATTING).option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_file(spark, source):
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source)
+    stream = arriving_rows(spark, source, BATTING, max_files_per_trigger)
     query = (
         running_totals(stream).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["people", "batting", "pitching", "fielding", "war_bat", "war_pit", "teams", "awards_players",
-          "allstar_full", "hall_of_fame", "country_codes", "flagged_teams"]
+          "allstar_full", "hall_of_fame", "debuts", "country_codes", "flagged_teams"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

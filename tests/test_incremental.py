@@ -11,6 +11,7 @@ from dugout.plans.upsert import create_profile_table, current_profiles, touched_
 from dugout.sources import schemas
 from dugout.sources.schemas import PROFILE_COLUMNS
 from dugout.sources.tables import Tables, read_table
+from dugout.streaming import qualification
 from dugout.streaming.career_batting import current_totals, run_stream, streaming_career_batting
 from dugout.streaming.profile_refresh import SEASON_ROWS, refresh_profiles
 
@@ -118,3 +119,34 @@ def test_writing_a_version_twice_keeps_its_deletions(spark, data_dir, scratch):
     assert results[0] == results[1]
     owners = {r.owner for r in current_profiles(spark, table).collect()}
     assert owners and not owners & set(gone)
+
+
+def test_qualification_changes_go_on_after_a_restart_or_a_repeated_batch(spark, scratch):
+    sources = {name: os.path.join(scratch, name) for name in ("batting", "pitching")}
+    state = os.path.join(scratch, "state")
+
+    def arrive(name, *rows):
+        schema = schemas.TABLES[name]
+        full = [tuple(dict(zip(("playerID", "G", "GS"), row)).get(f.name) for f in schema.fields) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(sources[name])
+
+    changes = lambda: sorted(tuple(r) for r in qualification.qualification_changes(spark, *sources.values(), state).collect())
+    arrive("batting", ("a", 499), ("b", 500), ("c", None))
+    arrive("pitching", ("c", 10, None))
+    first = [("b", 1, None, "position")]
+    assert changes() == first and changes() == first
+    arrive("batting", ("a", 1))
+    arrive("pitching", ("b", 150, 120), ("c", 300, 0))
+    second = [("a", 1, None, "position"), *first, ("b", 2, "position", "starter"), ("c", 1, None, "reliever")]
+    assert changes() == second
+    # Starts turn into relief games: b is neither starter nor reliever then, but still bats often enough.
+    arrive("pitching", ("b", 120, 0), ("c", 400, 400))
+    third = sorted([*second, ("b", 3, "starter", "position"), ("c", 2, "reliever", "starter")])
+    assert changes() == third
+
+    totals = spark.createDataFrame([("a", 600, 0, 0), ("z", 900, 0, 0)], "playerID string, G_bat long, G_pit long, GS_pit long")
+    repeat = qualification.report_batch(f"{state}/events")
+    repeat(totals, 0)  # batch 0 is complete, so nothing is written
+    os.makedirs(f"{state}/events/batch-000000099-broken")  # an attempt that did not finish
+    repeat(totals, 99)
+    assert sorted(tuple(r) for r in qualification.written_events(spark, f"{state}/events").collect()) == [*third, ("z", 1, None, "position")]
