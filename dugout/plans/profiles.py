@@ -126,16 +126,16 @@ def two_way_variants(spark: SparkSession, base_dir: str, rules: Rules | None = N
     return v.select("id", "name", "role", "primaryPos", "positionsPlayed", "WAR", "PA", "BB_pit")
 
 
-def export_order(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_order(spark: SparkSession, base_dir: str, rules: Rules | None = None) -> DataFrame:
     """Write order of the export: block (0 position, 1 starter, 2 reliever, 3 copies),
     index in the two-way list, then id; rank is the 1-based position."""
-    keys = CareerBuild(spark, base_dir).export_keys
+    keys = CareerBuild(spark, base_dir, rules).export_keys
     order = [F.col("block").asc(), F.col("variant_index").asc_nulls_first(), F.col("id").asc()]
     return ranking.global_rank(keys, order).select("id", "block", "variant_index", "rank")
 
 
-def pool_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pool_summary_of(CareerBuild(spark, base_dir))
+def pool_summary(spark: SparkSession, base_dir: str, rules: Rules | None = None) -> DataFrame:
+    return pool_summary_of(CareerBuild(spark, base_dir, rules))
 
 
 def profiles_of(spark: SparkSession, base_dir: str, ids: list[str], rules: Rules | None = None) -> DataFrame:
