@@ -208,8 +208,7 @@ def hard_negatives(rows: DataFrame, anchors: Column, id_col: str = "vec_id", lab
     valid = named.where(F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & finite)
     own = valid.where("anchor").drop("anchor")
     size = valid.agg(F.count("*").alias("rows"), F.count_if("anchor").alias("anchors")).first()
-    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(least, size.rows // BLOCK_ROWS + 1), size.anchors // BLOCK_ANCHORS + 1
+    blocks = max(rows.sparkSession.sparkContext.defaultParallelism, size.rows // BLOCK_ROWS + 1), size.anchors // BLOCK_ANCHORS + 1
     others = valid.drop("anchor")
 
     positives = compared(others, own, blocks, block_positives, "anchor_id long, id long, score double")

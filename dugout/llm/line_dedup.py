@@ -91,17 +91,15 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text that consists of copies only becomes empty. Rows with equal id and text are one text
     and get the same result. Columns named n_lines or removed_runs are replaced.
     """
-    kept = docs.drop("n_lines", "removed_runs").withColumn("_key", row_key(id_col, text_col))
-    runs = repeated_runs(docs, id_col, text_col, min_words)
-    joined = kept.join(runs, kept["_key"] == runs["key"], "left").drop("key", "_key")
-    lines = F.split(text_col, "\n")
+    kept = docs.drop("n_lines", "removed_runs")
+    others = F.struct(*[c for c in kept.columns if c != text_col])
+    rows = kept.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), others.alias("row"))
+    joined = rows.join(repeated_runs(docs, id_col, text_col, min_words), "key", "left")
+    lines = F.split("text", "\n")
     inside = lambda i: F.exists("runs", lambda run: i.between(run["first"], run["last"]))
-    cleaned = F.when(F.col("runs").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.filter(lines, lambda _, i: ~inside(i)), "\n")
-    )
-    return (
-        joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-        .withColumn(text_col, cleaned)
-        .withColumn("removed_runs", F.coalesce("runs", F.array().cast("array<struct<first:int,last:int>>")))
-        .drop("runs")
+    cleaned = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, i: ~inside(i)), "\n"))
+    return joined.select(
+        *[cleaned.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in kept.columns],
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+        F.coalesce("runs", F.array().cast("array<struct<first:int,last:int>>")).alias("removed_runs"),
     )

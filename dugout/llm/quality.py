@@ -1,4 +1,4 @@
-"""Text quality as labels mark it, from how words are written and repeated."""
+"""Text quality as labels mark it, from the words and from how they are written and repeated."""
 
 from __future__ import annotations
 
@@ -12,23 +12,25 @@ from dugout.llm import linear
 from dugout.llm.words import Texts, byte_classes, find_words, mixed, ngrams, text_chunks
 
 LONGEST_NGRAM = 3
+#: Words themselves count alone and in pairs.
+LONGEST_PHRASE = 2
 _SPACED = byte_classes(b" ")
 _REPEATED = np.uint64(0x5265706561746564)
 
 
 def _shape_classes() -> np.ndarray:
-    """Small letters and all other scripts become `a`, capitals `A`, digits `0`; white space parts words."""
+    """Small letters and all other scripts become `a`, capitals `A`, digits `0`; what parts words is 0 as in `_SPACED`."""
     table = np.arange(256, dtype=np.uint8)
     table[97:123], table[65:91], table[48:58], table[128:] = ord("a"), ord("A"), ord("0"), ord("a")
-    table[:33] = 0
+    table[_SPACED == 0] = 0
     return table
 
 
 _SHAPES = _shape_classes()
 
 
-def shape_ngrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The runs of one to three word shapes in each text.
+def word_and_shape_ngrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs of one to three word shapes in each text, and its words and pairs of words.
 
     A shape is the word with its letters and digits replaced by their kind and with runs of
     one character shortened to one, such as `Aa,` for `Hello,`. A word that repeats the one
@@ -44,13 +46,14 @@ def shape_ngrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = find_words(texts, _SPACED)
         again = np.zeros(len(words.hashes), bool)
         again[1:] = words.hashes[1:] == words.hashes[:-1]
-        shapes.hashes[again[: len(shapes.hashes)]] = _REPEATED
+        shapes.hashes[again] = _REPEATED
         owner = texts.first + np.repeat(np.arange(len(bounds) - 1), np.diff(shapes.bounds))
         owners, features = [], []
-        for n in range(1, LONGEST_NGRAM + 1):
-            hashes, whole = ngrams(shapes, n)
+        kinds_of_runs = [(shapes, n, n) for n in range(1, LONGEST_NGRAM + 1)] + [(words, n, -n) for n in range(1, LONGEST_PHRASE + 1)]
+        for runs, n, salt in kinds_of_runs:
+            hashes, whole = ngrams(runs, n)
             owners.append(owner[: len(hashes)][whole])
-            features.append(mixed(hashes[whole] + np.uint64(n)) % np.uint64(linear.FEATURES))
+            features.append(mixed(hashes[whole] + np.uint64(salt % 2**64)) % np.uint64(linear.FEATURES))
         yield linear.distinct_pairs(np.concatenate(owners), np.concatenate(features))
 
 
@@ -64,5 +67,5 @@ def quality_scores(
     equal scores; other columns of `docs` are ignored. At most `sample` labelled texts are
     used to fit the model.
     """
-    model = linear.fit(docs, labels, shape_ngrams, id_col, text_col, sample)
-    return linear.score(docs, model, shape_ngrams, id_col, text_col)
+    model = linear.fit(docs, labels, word_and_shape_ngrams, id_col, text_col, sample)
+    return linear.score(docs, model, word_and_shape_ngrams, id_col, text_col)

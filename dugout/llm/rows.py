@@ -20,12 +20,11 @@ def without_rows(docs: DataFrame, dropped: DataFrame, key: Column, once: bool =
 
     With `once`, one row stays of those with equal keys.
     """
-    gone = dropped.toDF("_gone").distinct()
-    keyed = docs.withColumn("_key", key)
-    left = keyed.join(gone, keyed["_key"] == gone["_gone"], "left_anti")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))  # apart from the columns of `docs`, whatever their names
+    left = rows.join(dropped.toDF("key").distinct(), "key", "left_anti")
     if once:
-        left = left.withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_nth = 1").drop("_nth")
-    return left.drop("_key")
+        left = left.withColumn("nth", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("nth = 1")
+    return left.select("row.*")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

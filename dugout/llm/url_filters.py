@@ -60,7 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     lengths = sorted(r[0] for r in rules.where("path is not null").select(F.length("path")).distinct().collect())
 
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    judged = pages.select(*own, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    row = F.struct(*own) if own else F.struct(F.lit(0))
+    judged = pages.select(row.alias("row"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     labels = F.split("host", r"\.")
     suffixes = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
@@ -80,5 +81,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         .agg(F.max("found").alias("found"))
     )
     return judged.join(best, ["host", "path"], "left").select(
-        *own, "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict")
+        *[F.col("row").getField(c).alias(c) for c in own], "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(default)).alias("verdict")
     )

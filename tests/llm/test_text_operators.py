@@ -271,3 +271,19 @@ def test_valid_records_of_damaged_members_are_kept(level):
     whole = gzip.compress(b"".join(records[:4]), level)
     assert ids(whole[:-100]) == ["0", "1", "2", None]
     assert ids(whole[:-100] + gzip.compress(records[4])) == ["0", "1", "2", None, "4"]
+
+
+@pytest.mark.parametrize("shared", [0, 84])
+def test_near_copies_are_found_beside_thousands_that_share_a_passage(spark, shared):
+    size, pairs, common = 120, 60, passage(1, shared)
+    rows = []
+    for i in range(pairs):
+        words = common + passage(3000 + i, size - shared)
+        edited = list(words)
+        for at in np.random.default_rng(i).choice(size, 12, replace=False):
+            edited[at] = f"edited{at}x{i}"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(edited))]
+    rows += [(-1 - i, " ".join(common + passage(5000 + i, size - shared))) for i in range(2000 if shared else 0)]
+    classes = {r.id: (r.class_id, r.class_size) for r in near_dedup.near_duplicates(table(spark, rows)).collect()}
+    assert sum(classes[2 * i] == classes[2 * i + 1] == (2 * i, 2) for i in range(pairs)) >= 0.9 * pairs
+    assert all(classes[i] == (i, 1) for i, _ in rows if i < 0)
