@@ -25,8 +25,10 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
-#: Longer runs of characters are keys, addresses or rulers, not words.
+#: Longer runs of characters, repetitions aside, are keys or addresses; longer rows of spaced characters are several words.
 LONGEST_WORD = 32
+#: Longer rows of spaced characters are decoded in pieces of this many.
+PIECE_CHARACTERS = 256
 #: Stems of these lengths are indicators beside the whole word, so that inflected words count.
 STEM_BYTES = (5, 7)
 #: Indicators say whether a word or stem stands in the text at least this often.
@@ -35,6 +37,7 @@ TIMES = (1, 2, 4)
 #: A spaced word has at least this many single characters in a row.
 SPACED_CHARACTERS = 4
 
+_REPETITION = re.compile(r"(.)\1{3,}", re.DOTALL)
 _LEET_BYTES = np.zeros(256, bool)
 _LEET_BYTES[list("".join(LEET).encode())] = True
 _SYMBOLS = _LEET_BYTES.copy()
@@ -76,9 +79,14 @@ def decode_word(written: str, model: np.ndarray) -> str:
     """The likeliest letters behind a disguised word, by Viterbi search over its lattice.
 
     A run of three or more equal characters stands for one or two letters; separators stand for
-    nothing. A character that stands for no letter keeps its place.
+    nothing. A character that stands for no letter keeps its place. What is too long for one word
+    may be parted after any letter.
     """
     runs = [(m[1], len(m[0])) for m in re.finditer(r"(.)\1*", re.sub(r"[ .*_-]", "", written.lower()), re.DOTALL)]
+    ends = ("",)
+    if len(runs) > LONGEST_WORD:
+        ends = ("", " ")
+        runs = [run for character, times in runs for run in ([(character, 1)] * 2 if times == 2 else [(character, times)])]
     paths = {(0, 0): (0.0, "")}  # the last two codes: score and letters so far
     code = lambda letter: ord(letter) - 96 if "a" <= letter <= "z" else 27
     for character, times in runs:
@@ -91,8 +99,11 @@ def decode_word(written: str, model: np.ndarray) -> str:
                     for _ in range(length):
                         value += float(model[last[0], last[1], code(letter)])
                         last = last[1], code(letter)
-                    if last not in step or value > step[last][0]:
-                        step[last] = value, letters + letter * length
+                    for end in ends:
+                        if end:
+                            last, value = (last[1], 0), value + float(model[last[0], last[1], 0])
+                        if last not in step or value > step[last][0]:
+                            step[last] = value, letters + letter * length + end
         paths = step
     return max((score + float(model[first, second, 0]), letters) for (first, second), (score, letters) in paths.items())[1]
 
@@ -100,20 +111,28 @@ def decode_word(written: str, model: np.ndarray) -> str:
 def disguised_spans(texts: Texts) -> np.ndarray:
     """Start and end bytes of what may be disguised words, in order.
 
-    Signs are a leet character before a letter, three equal letters, and single characters in
-    a row with one separator between each two.
+    Signs are letters and leet characters in one word, three equal letters, and single
+    characters in a row with one separator between each two.
     """
     data = texts.data
     words = find_words(texts, _WRITTEN)
     if len(data) < 3 or not len(words.starts):
         return np.zeros((0, 2), np.int64)
-    letter = _CODES[data] > 0
-    leet = np.flatnonzero(_LEET_BYTES[data[:-1]] & letter[1:])
-    equal = np.flatnonzero(letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]))
-    marked = np.unique(np.searchsorted(words.starts, np.r_[leet, equal], "right") - 1)
-    whole = np.column_stack([words.starts[marked], words.ends[marked]])
-    while len(tail := np.flatnonzero(_SYMBOLS[data[whole[:, 1] - 1]])):
+    whole = np.column_stack([words.starts, words.ends])
+    tail = np.arange(len(whole))
+    while len(tail := tail[_SYMBOLS[data[whole[tail, 1] - 1]] & (whole[tail, 1] > whole[tail, 0])]):
         whole[tail, 1] -= 1  # punctuation after the word
+    letter = _CODES[data] > 0
+    equal = np.zeros(len(data), bool)  # from the third equal letter on
+    equal[2:] = letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
+
+    def count(marks: np.ndarray) -> np.ndarray:
+        total = np.r_[0, np.cumsum(marks, dtype=np.int32)]
+        return total[whole[:, 1]] - total[whole[:, 0]]
+
+    more = count(equal)
+    marked = (count(letter) > 0) & (count(_LEET_BYTES[data]) > 0) | (more > 0)
+    whole = whole[marked & (whole[:, 1] - whole[:, 0] - more <= LONGEST_WORD)]
 
     single = words.ends - words.starts == 1
     linked = single[:-1] & single[1:] & (words.starts[1:] - words.ends[:-1] == 1) & _SEPARATORS[data[words.ends[:-1]]]
@@ -121,10 +140,12 @@ def disguised_spans(texts: Texts) -> np.ndarray:
     linked[inner[(inner > 0) & (inner <= len(linked))] - 1] = False
     edges = np.diff(np.r_[0, linked.astype(np.int8), 0])
     first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    row = (last - first + 1 >= SPACED_CHARACTERS) & (last - first < LONGEST_WORD)
-    spaced = np.column_stack([words.starts[first[row]], words.ends[last[row]]])
+    row = last - first + 1 >= SPACED_CHARACTERS
+    pieces = [(a, min(a + PIECE_CHARACTERS - 1, z)) for f, z in zip(first[row].tolist(), last[row].tolist(), strict=True) for a in range(f, z + 1, PIECE_CHARACTERS)]
+    first, last = np.array(pieces, np.int64).reshape(-1, 2).T
+    spaced = np.column_stack([words.starts[first], words.ends[last]])
 
-    spans = np.concatenate([whole[whole[:, 1] - whole[:, 0] <= LONGEST_WORD], spaced])
+    spans = np.concatenate([whole, spaced])
     spans = spans[np.lexsort((-spans[:, 1], spans[:, 0]))]
     reach = np.r_[0, np.maximum.accumulate(spans[:, 1])[:-1]] if len(spans) else spans[:, 0]
     return spans[spans[:, 0] >= reach]
@@ -133,14 +154,16 @@ def disguised_spans(texts: Texts) -> np.ndarray:
 def restored_texts(texts: Texts, decode: Callable[[str], str]) -> Texts:
     """The texts with every disguised word replaced by its restored form; all else stays.
 
-    Words of which less than a third are letters, such as numbers and keys, stay too.
+    Words of which less than a fifth are letters, such as numbers and keys, stay too.
     """
     spans = disguised_spans(texts)
     data, parts, at = texts.data.tobytes(), [], 0
     grown = np.zeros(len(spans) + 1, np.int64)
     for i, (start, end) in enumerate(spans.tolist()):
         word = data[start:end].decode(errors="replace")
-        new = decode(word).encode() if 3 * sum(map(str.isalpha, word)) >= len(word.replace(" ", "")) else data[start:end]
+        if end - start > LONGEST_WORD:
+            word = _REPETITION.sub(r"\1\1\1", word)
+        new = decode(word).encode() if 5 * sum(map(str.isalpha, word)) >= len(word.replace(" ", "")) else data[start:end]
         parts += [data[at:start], new]
         at = end
         grown[i + 1] = grown[i] + len(new) - (end - start)

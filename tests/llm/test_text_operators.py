@@ -238,6 +238,14 @@ def test_disguised_words_are_restored(spark):
     model = toxicity.character_model(docs)
     disguised = ["an 1d10t", "s t u p i d", "moronnnn!", "l0s3r", "call 555 1234"]
     assert [toxicity.restored_text(t, model) for t in disguised] == ["an idiot", "stupid", "moron!", "loser", "call 555 1234"]
+    # Disguises at the end, with one letter left, with long repetitions, and a whole spaced sentence.
+    disguised = ["a mor0n and 1d107!", "s7up1d", "l0s3", "an idi" + "o" * 40 + "t", "x" * 40 + "1" + "y" * 40 + "z" * 4, "!!!", "well!"]
+    assert [toxicity.restored_text(t, model) for t in disguised[:4]] == ["a moron and idiot!", "stupid", "lose", "an idiot"]
+    assert [toxicity.restored_text(t, model) for t in disguised[5:]] == ["!!!", "well!"]
+    sentence = "the idiot is a stupid moron and a total loser"
+    restored = toxicity.restored_text(" ".join(sentence.replace(" ", "")), model).split()
+    assert len({"idiot", "stupid", "moron", "total", "loser"} & set(restored)) >= 4
+    assert len(toxicity.restored_text("a " * 5000, model).split()) >= 10
 
 
 def test_archives_are_read_back_and_damage_is_set_aside(spark, scratch):
