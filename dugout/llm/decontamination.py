@@ -1,4 +1,10 @@
-"""Benchmark passages in training texts: n-gram seeds, then Smith-Waterman alignment."""
+"""Benchmark passages in training texts: rare n-gram seeds, then Smith-Waterman alignment.
+
+An alignment that scores `least` of an item's n words breaks off less often than it goes on: it
+holds at least least * n - 1 pairs of neighbouring words of the item. So it must hold one of the
+item's rarest pairs, if as many are looked for as it can lack, and one more. Frequent pairs are
+never looked for, and no good alignment is lost.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +19,9 @@ from pyspark.sql import functions as F
 from dugout.llm.rows import row_key, without_rows
 from dugout.llm.words import find_words, mixed, ngrams, text_chunks
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+#: Shorter items are no evidence.
+SHORTEST_ITEM = 3
 LEAST_SCORE = 0.5
 #: Test items are searched for in blocks of about this many characters, so that a block fits every task.
 BLOCK_CHARS = 8_000_000
@@ -50,10 +58,10 @@ def block_seeds(block: list[Row]) -> Seeds:
     words, grams, use = [], [], []
     for texts in text_chunks(pa.array([row.text for row in block])):
         found = find_words(texts)
-        hashes, whole = ngrams(found, SEED_WORDS)
+        hashes, _ = ngrams(found, SEED_WORDS)
         for i, (first, last) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
             words.append(found.hashes[first:last])
-            own = hashes[first : max(first, last - SEED_WORDS + 1)]
+            own = hashes[first : last - SEED_WORDS + 1] if last - first >= SHORTEST_ITEM else hashes[:0]
             grams.append(own)
             use.append(np.column_stack([np.full(len(own), texts.first + i), np.arange(len(own))]))
     distinct, number = np.unique(np.concatenate(grams), return_inverse=True)
@@ -62,6 +70,28 @@ def block_seeds(block: list[Row]) -> Seeds:
     return Seeds([row.id for row in block], np.concatenate(words), bounds, distinct, use[np.argsort(number, kind="stable")])
 
 
+def count_grams(batches: Iterator[pa.RecordBatch], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(text) to (number, times) of the n-grams of `grams` that the partition holds."""
+    find, times = seed_finder(grams), np.zeros(len(grams), np.int64)
+    for batch in batches:
+        for texts in text_chunks(batch.column(0)):
+            times += np.bincount(find(*ngrams(find_words(texts), SEED_WORDS))[1], minlength=len(grams))
+    seen = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times[seen])], ["number", "times"])
+
+
+def rarest_seeds(seeds: Seeds, times: np.ndarray, least: float) -> Seeds:
+    """The seeds without each item's most frequent n-grams, as many as a good alignment must hold less one."""
+    number, item, place = seeds.use.T
+    order = np.lexsort((place, times[number], item))
+    rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    words = np.diff(seeds.bounds)[item[order]]
+    held = np.maximum(np.ceil(least * words - 1e-9).astype(np.int64) - 1, 1)
+    use = seeds.use[np.sort(order[rank < words - held])]
+    kept, number = np.unique(use[:, 0], return_inverse=True)
+    return seeds._replace(grams=seeds.grams[kept], use=np.column_stack([number, use[:, 1:]]))
+
+
 def seed_finder(grams: np.ndarray):
     """A function from hashes to the places of those in `grams`, and their numbers there."""
     mask = np.uint64((1 << _FILTER_BITS) - 1)
@@ -226,12 +256,12 @@ def benchmark_matches(
     The score is that of the best local alignment of the item's words, 1 for a whole exact
     copy; `least` is the lowest that counts. first_word and last_word say about where it stands.
     Words are compared without case and punctuation. A text is aligned with an item wherever it
-    has any of the item's three-word runs, unless they have too few words in common for the
-    score. Items of fewer than three words are too short to be evidence and are never found;
+    has one of the item's rarer pairs of words, counted over all texts, unless they have too few
+    words in common for the score. Items of fewer than three words are too short to be evidence and are never found;
     neither are null texts. Rows with a null id are matched too. Item ids must be integers;
     repeated rows match each.
 
-    Items are taken in blocks of bounded size, and all texts are read once for each block.
+    Items are taken in blocks of bounded size, and all texts are read twice for each block.
     """
     sources = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = sources.schema["id"].dataType.simpleString()
@@ -241,6 +271,11 @@ def benchmark_matches(
         seeds = block_seeds(block)
         if not len(seeds.grams):
             continue
+        counted = sources.select("text").mapInArrow(lambda batches, grams=seeds.grams: count_grams(batches, grams), "number long, times long")
+        counts = counted.groupBy("number").agg(F.sum("times").alias("times")).toArrow()  # at most one row for each n-gram of the block
+        times = np.zeros(len(seeds.grams), np.int64)
+        times[counts["number"].to_numpy()] = counts["times"].to_numpy()
+        seeds = rarest_seeds(seeds, times, least)
         result = result.union(sources.mapInArrow(lambda batches, seeds=seeds: find_items(batches, seeds, least), schema))
     return result
 
