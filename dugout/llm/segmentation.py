@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from dugout.llm.words import CHUNK_BYTES, Texts, mixed, span_hashes, span_sums, text_chunks
 
 SAMPLES = 2
-#: Ways that leave a path after its chance has fallen by e to the power of this are never drawn.
+#: Ways that leave a path after its chance has fallen by e to the power of this wait until all others are drawn.
 NEGLIGIBLE = 40.0
 #: A task keeps the lattices of the words it has met up to this many arcs, then starts afresh.
 KEPT_ARCS = 4_000_000
@@ -300,6 +300,22 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
     """
     samples: list[tuple[np.ndarray, float]] = []
     bounds: list[tuple[float, int, int, tuple[int, ...]]] = []
+    waiting: list[tuple[int, float, int, tuple[int, ...], set[int]]] = []
+
+    def open_the_rest() -> None:
+        """Bound the unlikeliest ways too, which the paths so far have passed over."""
+        for parent, value, begin, taken, opened in waiting:
+            path = samples[parent][0]
+            before = np.r_[0, np.cumsum(lattice.log_chance[path])]
+            for place in sorted(set(range(begin, len(path))) - opened):
+                node = _origin(lattice, path[place])
+                known = taken if place == begin else (int(path[place]),)
+                others = np.setdiff1d(np.arange(lattice.opens[node], lattice.opens[node + 1]), known)
+                if len(others):
+                    noise = uniform(key + _PLACE * np.array([place + 1], np.uint64) + np.uint64((parent + 1) << 40))[0]
+                    perturbed = before[place] + np.logaddexp.reduce(lattice.log_chance[others]) - np.log(-np.log(noise))
+                    heapq.heappush(bounds, (float(np.logaddexp(-value, -perturbed)), parent, place, known))
+        waiting.clear()
 
     def add(path: np.ndarray, value: float, begin: int, taken: tuple[int, ...]) -> None:
         """Take the path, and bound what leaves it at each place from `begin` on."""
@@ -324,6 +340,7 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
         for i in np.argsort(-perturbed)[: len(fresh) + 1]:
             place = int(open_places[i]) + begin
             heapq.heappush(bounds, (-float(perturbed[i]), len(samples), place, taken if place == begin else (int(path[place]),)))
+        waiting.append((len(samples), value, begin, taken, set((open_places + begin).tolist())))
         samples.append((path, float(steps.sum())))
 
     arcs, begins = fresh[0]
@@ -331,13 +348,18 @@ def distinct_paths(lattice: Lattice, fresh: list[tuple[np.ndarray, np.ndarray]],
     if not len(path):
         return [(path, 0.0, 1.0)]
     add(path, float(-np.log(-np.log(uniform(np.array([key]))[0]))), 0, (int(path[0]),))
-    while bounds and len(samples) < len(fresh):
+    while len(samples) < len(fresh):
+        if not bounds:
+            open_the_rest()
+        if not bounds:
+            break
         value, parent, place, taken = heapq.heappop(bounds)
         arcs, begins = fresh[len(samples)]
         path = samples[parent][0]
         node = _origin(lattice, path[place])
         others = [arc for arc in range(lattice.opens[node], lattice.opens[node + 1]) if arc not in taken]
-        chance = np.cumsum(np.exp(lattice.log_chance[others]))
+        chance = lattice.log_chance[others]
+        chance = np.cumsum(np.exp(chance - chance.max()))
         draws = uniform(key + np.arange(1, 3, dtype=np.uint64) + np.uint64((len(samples) + 1) << 50))
         turn = [others[min(int(np.searchsorted(chance, draws[0] * chance[-1])), len(others) - 1)]]
         while (node := lattice.target[turn[-1]]) >= 0:

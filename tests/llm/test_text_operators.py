@@ -203,6 +203,16 @@ def test_sampled_segmentations_follow_their_chances():
         assert drawn == pytest.approx(p + sum(q * p / (1 - q) for other, q in chance.items() if other != pieces), abs=0.03)
 
 
+@pytest.mark.parametrize("sharpness", [1.0, 5.0, 60.0])
+def test_a_short_text_has_all_its_segmentations(sharpness):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(range(50)), pa.array(["ab"] * 50)], ["id", "key", "text"])
+    found = [r for batch in segmentation.sample_batches(iter([rows]), path, 8, sharpness) for r in batch.to_pylist()]
+    assert all(r["decodes"] for r in found)
+    assert collections.Counter(r["id"] for r in found) == dict.fromkeys(range(50), 4)
+    assert len({(r["id"], tuple(r["pieces"])) for r in found}) == 200
+
+
 @pytest.mark.parametrize("texts", [[None, ""], [], ["x" * 70000, "", "y z"]])
 def test_texts_without_words_and_very_long_words_are_segmented(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
