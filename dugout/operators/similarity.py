@@ -113,6 +113,9 @@ def nearest_rows(points: DataFrame, k: int = 5, leaf_rows: int = LEAF_ROWS, tree
     full = leaves.groupBy(leaf).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2 * leaf_rows)
     part = F.pmod(F.xxhash64("id", "tree"), F.coalesce(F.ceil(F.col("n") / leaf_rows), F.lit(1)))
     dealt = leaves.join(full, leaf, "left").withColumn("part", part).select("id", "vector", *leaf, "part")
+    # A leaf is little data and much work, so tasks are cut by the number of leaves, not by their size.
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) * trees // (20 * leaf_rows))
+    dealt = dealt.repartition(tasks, *leaf, "part")
 
     def compared(rows: pa.Table) -> pa.Table:
         return nearest_in_leaf(rows, k)
