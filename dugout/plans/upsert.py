@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from dugout.plans.build import CareerBuild, Rules
+from dugout.session import small_side, stored
 from dugout.sources.schemas import PROFILE, PROFILE_COLUMNS
 from dugout.sources.tables import PER_PLAYER_TABLES, Tables
 
@@ -45,11 +46,11 @@ def stored_versions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def current_profiles(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame:
     """Latest live row per id, with its owner; only versions below ``below`` if given."""
-    stored = stored_versions(spark, table_dir)
+    versions = stored_versions(spark, table_dir)
     if below is not None:
-        stored = stored.where(F.col("version") < below)
-    payload = [c for c in stored.columns if c not in ("id", "version")]
-    latest = stored.groupBy("id").agg(F.max_by(F.struct(*payload), "version").alias("_r"))
+        versions = versions.where(F.col("version") < below)
+    payload = [c for c in versions.columns if c not in ("id", "version")]
+    latest = versions.groupBy("id").agg(F.max_by(F.struct(*payload), "version").alias("_r"))
     return latest.select("id", "_r.*").where(~F.col("deleted")).drop("deleted")
 
 
@@ -58,6 +59,16 @@ def create_profile_table(build: CareerBuild, table_dir: str) -> None:
     _write_version(build.owned_profiles.withColumn("deleted", F.lit(False)), table_dir, 0)
 
 
+def compact_profile_table(spark: SparkSession, table_dir: str, new_dir: str) -> None:
+    """Write the current profiles as the only version of a new table at ``new_dir``.
+
+    It keeps the number of the latest version, so updates go on with the next one. The old
+    table stays as it is for those who still read it.
+    """
+    live = current_profiles(spark, table_dir).withColumn("deleted", F.lit(False))
+    _write_version(live, new_dir, latest_version(spark, table_dir))
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int:
     """The highest stored version; 0 when no version holds rows (an empty first build)."""
     latest = stored_versions(spark, table_dir).agg(F.max("version")).first()[0]
@@ -73,6 +84,14 @@ def touched_players(new_rows: list[DataFrame]) -> DataFrame:
     return ids.distinct()
 
 
+def restricted_to(full: Tables, touched: DataFrame) -> Tables:
+    """``full`` with only the touched players' rows in the per-player tables."""
+    players = stored(touched.select("playerID").distinct(), "touched_players")
+    near, few = full.holding(players), small_side(players)
+    own = {name: getattr(near, name).join(few, "playerID", "left_semi") for name in PER_PLAYER_TABLES}
+    return Tables(full.spark, full.base_dir, {**near.overrides, **own})
+
+
 def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched: DataFrame,
                     rules: Rules | None = None, version: int | None = None) -> None:
     """Bring the stored table to the profiles of ``full`` for the touched players.
@@ -81,12 +100,12 @@ def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched:
     players with new rows; version: the version to write (default: one past the
     latest).  Writing a given version again replaces it, which makes an update that
     is retried under the same version idempotent.
+
+    If ``full`` is a ``PlayerParts``, only the parts of the touched players are read. While
+    the touched IDs are few enough to broadcast, the facts are not shuffled before they are summed.
     """
-    restricted = {
-        name: getattr(full, name).join(touched, "playerID", "left_semi") for name in PER_PLAYER_TABLES
-    }
-    sub = Tables(spark, full.base_dir, {**full.overrides, **restricted})
-    fresh = CareerBuild(spark, full.base_dir, rules, tables=sub).owned_profiles
+    restricted = restricted_to(full, touched)
+    fresh = CareerBuild(spark, full.base_dir, rules, tables=restricted).owned_profiles
     if version is None:
         version = latest_version(spark, table_dir) + 1
     # A retry must see the rows that its first try deleted, so its own version is left out.

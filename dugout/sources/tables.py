@@ -72,6 +72,11 @@ class Tables:
             return self.overrides[name]
         return read_table(self.spark, self.base_dir, name)
 
+    def holding(self, players: DataFrame) -> Tables:
+        """Tables that hold all rows of ``players`` and maybe others; here simply all rows.
+        Stores that can leave out other players' rows unread do so."""
+        return self
+
     def for_players(self, player_ids: list[str]) -> Tables:
         """The same tables with only the listed players' rows; the filter reaches the scans.
         The value tables stay whole, because players are linked to them by several keys."""

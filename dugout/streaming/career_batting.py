@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dugout.functions.numeric import div_or_null, round_scaled_half_even, sum0
-from dugout.session import new_work_dir, work_dir
+from dugout.session import work_dir
 from dugout.sources.files import path_exists
 from dugout.sources.schemas import BATTING
 from dugout.sources.tables import table_path
@@ -99,6 +99,14 @@ def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     )
 
 
+def latest_state(spark: SparkSession, source: str) -> tuple[str, int]:
+    """The folder of a source's states and the number of the latest one. Each rewrite of the source starts a new state."""
+    states, number = work_dir(spark, "streaming/career_batting/" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]), 1
+    while path_exists(spark, f"{states}/state-{number + 1}"):
+        number += 1
+    return states, number
+
+
 def streaming_career_batting(spark: SparkSession, base_dir: str, source: str | None = None,
                              state_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the batting rows of ``source`` (default: the folder's batting table) into
@@ -107,14 +115,14 @@ def streaming_career_batting(spark: SparkSession, base_dir: str, source: str | N
     The state folder defaults to one per source path under the shared work folder, so
     a rerun over the same source resumes from its checkpoint.  Sources only grow: if files
     that were read are gone or rewritten, a run without ``state_dir`` counts everything
-    anew, and one with it raises ValueError.
+    anew in a new state folder, from which later runs resume, and one with it raises ValueError.
     """
     src = source or table_path(base_dir, "batting")
-    root = state_dir or work_dir(
-        spark, "streaming/career_batting/" + hashlib.sha1(src.encode("utf-8")).hexdigest()[:16])
+    states, number = latest_state(spark, src)
+    root = state_dir or f"{states}/state-{number}"
     if not replaced_files(spark, src, f"{root}/checkpoint").isEmpty():
         if state_dir:
             raise ValueError(f"files of {src} that are already counted were replaced; use a new state folder")
-        root = new_work_dir(spark, "streaming/career_batting")
+        root = f"{states}/state-{number + 1}"
     run_stream(spark, src, f"{root}/checkpoint", f"{root}/totals", max_files_per_trigger)
     return current_totals(spark, f"{root}/totals")

@@ -87,7 +87,7 @@ def refresh_batch(base: Tables, arrived_dir: str, table_dir: str, rules: Rules |
         stored = spark.read.schema(ARRIVED_ROWS).parquet(arrived_dir)
         arrived = stored.where(F.col("batch_id") <= batch_id)
         touched = stored.where(F.col("batch_id") == batch_id).select("playerID").distinct()
-        upsert_profiles(spark, table_dir, with_arrivals(spark, base, arrived), touched, rules,
+        upsert_profiles(spark, table_dir, with_arrivals(spark, base.holding(touched), arrived), touched, rules,
                         version=batch_id + 1)
 
     return apply
@@ -98,7 +98,8 @@ def refresh_profiles(spark: SparkSession, base: Tables, source_dir: str, state_d
     """Consume every season-row file now available in ``source_dir`` into the profile
     table under ``state_dir`` and return the current profiles (with their owner).
 
-    ``base`` holds the inputs as they stood before the first arrival; the profile
+    ``base`` holds the inputs as they stood before the first arrival (as ``PlayerParts``,
+    a micro-batch reads only the parts of the players it touches); the profile
     table is built from it once, the first time ``state_dir`` is used.  Rerunning with
     the same ``state_dir`` picks up only files that arrived since the last run.
     """

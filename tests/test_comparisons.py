@@ -178,3 +178,23 @@ def test_dates_count_only_if_they_are_real(spark):
     texts = ["1920-04-30", " 1920-04-30", "1920-04-31", "1920", "", None, "1920-04-30\n", "0000-00-00", "1920-4-3", "1904-02-29"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(eras.known_date(F.col("t")).alias("d")).collect()
     assert [str(r.d) if r.d else None for r in rows] == ["1920-04-30", *[None] * 8, "1904-02-29"]
+
+
+def test_approximate_reports_are_near_the_exact_values(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    exact = CareerBuild(spark, base).t.fielding.where("yearID IS NOT NULL").groupBy("yearID").agg(F.countDistinct("playerID").alias("n"))
+    players = {r.yearID: r.players for r in jobs.approx_distinct_players_per_year(spark, base).collect()}
+    wanted = {r.yearID: r.n for r in exact.collect()}
+    assert players.keys() == wanted.keys() and all(abs(players[y] - n) <= 0.05 * n for y, n in wanted.items())
+
+    values = collections.defaultdict(list)
+    for row in jobs.role_war(spark, base).where("WAR IS NOT NULL").collect():
+        values[row.role].append(row.WAR)
+    found = {r.role: r for r in jobs.approx_war_percentiles(spark, base).collect()}
+    assert found.keys() == values.keys()
+    for role, known in values.items():
+        assert found[role].n == len(known)
+        for share, value in ((0.5, found[role].p50), (0.9, found[role].p90)):
+            smaller, up_to = sum(v < value for v in known), sum(v <= value for v in known)
+            slack = max(1, 0.01 * len(known))  # the rank of a value is a whole number
+            assert value in known and smaller - slack <= share * len(known) <= up_to + slack

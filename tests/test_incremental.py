@@ -2,17 +2,19 @@
 after an update by key; empty inputs (first files, pools) leave readable, empty tables."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from dugout.operators import careers
 from dugout.plans.build import CareerBuild, Rules
-from dugout.plans.upsert import create_profile_table, current_profiles, touched_players, upsert_profiles
+from dugout.plans.upsert import compact_profile_table, create_profile_table, current_profiles, restricted_to, touched_players, upsert_profiles
 from dugout.sources import schemas
+from dugout.sources.player_parts import PlayerParts, write_player_parts
 from dugout.sources.schemas import PROFILE_COLUMNS
 from dugout.sources.tables import Tables, read_table
 from dugout.streaming import qualification
-from dugout.streaming.career_batting import current_totals, run_stream, streaming_career_batting
+from dugout.streaming.career_batting import current_totals, latest_state, run_stream, streaming_career_batting
 from dugout.streaming.profile_refresh import SEASON_ROWS, refresh_profiles
 
 
@@ -100,6 +102,44 @@ def test_a_rewritten_source_is_not_counted_twice(spark, data_dir, scratch):
     got = streaming_career_batting(spark, scratch, source)
     want = careers.career_batting_lines(batting).select(*got.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    # The next run resumes from the new state: it reads the added file only.
+    states, number = latest_state(spark, source)
+    batches = lambda: len([f for f in os.listdir(f"{states}/state-{number}/checkpoint/commits") if f.isdigit()])
+    before = batches()
+    batting.limit(10).coalesce(1).write.mode("append").parquet(source)
+    again = streaming_career_batting(spark, scratch, source)
+    want = careers.career_batting_lines(spark.read.parquet(source)).select(*got.columns)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, want.collect()))
+    assert latest_state(spark, source) == (states, number) and number == 2 and batches() == before + 1
+
+
+def test_an_update_reads_only_the_parts_of_its_players(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    full, folder = Tables(spark, base), os.path.join(scratch, "parts")
+    write_player_parts(full, folder, parts=16)
+    parts = PlayerParts(spark, base, folder, parts=16)
+    for name in ("people", "batting", "hall_of_fame"):
+        assert sorted(map(repr, getattr(parts, name).collect())) == sorted(map(repr, getattr(full, name).collect()))
+
+    players = full.batting.groupBy("playerID").agg(F.sum("G").alias("g")).orderBy(F.desc("g"), "playerID").limit(2)
+    few = restricted_to(parts, players)
+    plan = few.batting._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+ (IN|=) ", plan)  # other parts are not read
+    assert "Exchange hashpartitioning" not in plan  # nor are facts shuffled to find the players
+    want = full.batting.join(players, "playerID", "left_semi")
+    assert few.batting.count() == want.count() > 0
+
+    table = os.path.join(scratch, "profiles")
+    some = {n: getattr(full, n).join(players, "playerID", "left_anti") for n in ("batting", "pitching", "fielding")}
+    create_profile_table(CareerBuild(spark, base, tables=Tables(spark, base, some)), table)
+    upsert_profiles(spark, table, parts, players)
+    rows = lambda df: sorted(map(repr, df.select(*PROFILE_COLUMNS).collect()))
+    assert rows(current_profiles(spark, table)) == rows(CareerBuild(spark, base).profiles)
+
+    compact = os.path.join(scratch, "compact")
+    compact_profile_table(spark, table, compact)
+    assert os.listdir(compact).count("version=1") == 1 and not os.path.exists(f"{compact}/version=0")
+    assert rows(current_profiles(spark, compact)) == rows(current_profiles(spark, table))
 
 
 def test_writing_a_version_twice_keeps_its_deletions(spark, data_dir, scratch):

@@ -103,3 +103,13 @@ def test_folders_with_unfinished_exports_only_are_an_error(spark, scratch):
         files.read_json_lines(spark, out, schemas.PROFILE)
     files.write_json_lines(spark.createDataFrame([], schemas.PROFILE), out)
     assert files.read_json_lines(spark, out, schemas.PROFILE).count() == 0
+
+
+def test_rows_without_a_season_are_set_aside(spark, league, scratch):
+    quarantine = os.path.join(scratch, "quarantine")
+    facts = {(r.source, r.playerID): (r.yearID, r.teamID, r.G, r.placeable) for r in jobs.season_facts_ingest(spark, league, quarantine).collect()}
+    assert len(facts) == 7
+    assert facts["batting", "star"] == (1921, "AAA", 600, True)
+    assert facts["pitching", "closer"] == (1927, "AAA", 300, True)
+    assert facts["batting", "veteran"] == (None, "NEG", 500, False)
+    assert [(r.source, r.playerID, r.G) for r in spark.read.parquet(quarantine).collect()] == [("batting", "veteran", 500)]
