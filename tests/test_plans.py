@@ -61,3 +61,16 @@ def test_profile_statistics_equal_the_direct_career_lines(spark, data_dir, folde
         theirs = profiles.select(F.col("id").alias("playerID")).join(lines.select("playerID", *shared), "playerID", "left")
         assert mine.exceptAll(theirs).count() == 0
         assert theirs.exceptAll(mine).count() == 0
+
+
+# Queries that link every people player, with the number of their broadcasts.
+LINKED = {
+    jobs.mlb_id_exact: 1,
+}
+
+
+@pytest.mark.parametrize("query", LINKED, ids=lambda q: q.__name__)
+def test_linking_broadcasts_only_the_candidates_of_the_empty_key(spark, data_dir, query):
+    """Whatever the files' sizes, the players' keys never pass through the driver."""
+    plan = query(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") == LINKED[query]
