@@ -66,6 +66,7 @@ def test_profile_statistics_equal_the_direct_career_lines(spark, data_dir, folde
 # Queries that link every people player, with the number of their broadcasts.
 LINKED = {
     jobs.mlb_id_exact: 1,
+    jobs.ambiguous_name_matches: 1,
 }
 
 
