@@ -67,6 +67,7 @@ def test_profile_statistics_equal_the_direct_career_lines(spark, data_dir, folde
 LINKED = {
     jobs.mlb_id_exact: 1,
     jobs.ambiguous_name_matches: 1,
+    jobs.linkage_conflicts: 3,  # the cascade twice, and the few shared IDs
 }
 
 
