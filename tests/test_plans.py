@@ -68,6 +68,7 @@ LINKED = {
     jobs.mlb_id_exact: 1,
     jobs.ambiguous_name_matches: 1,
     jobs.linkage_conflicts: 3,  # the cascade twice, and the few shared IDs
+    jobs.match_audit: 1,
 }
 
 
