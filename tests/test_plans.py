@@ -69,6 +69,7 @@ LINKED = {
     jobs.ambiguous_name_matches: 1,
     jobs.linkage_conflicts: 3,  # the cascade twice, and the few shared IDs
     jobs.match_audit: 1,
+    jobs.mlb_id_by_name: 1,
 }
 
 
