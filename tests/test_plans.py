@@ -70,6 +70,7 @@ LINKED = {
     jobs.linkage_conflicts: 3,  # the cascade twice, and the few shared IDs
     jobs.match_audit: 1,
     jobs.mlb_id_by_name: 1,
+    jobs.mlb_id_by_truncated_key: 1,
 }
 
 
