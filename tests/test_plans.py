@@ -71,6 +71,7 @@ LINKED = {
     jobs.match_audit: 1,
     jobs.mlb_id_by_name: 1,
     jobs.mlb_id_by_truncated_key: 1,
+    jobs.mlb_id_cascade: 1,
 }
 
 
