@@ -74,6 +74,7 @@ LINKED = {
     jobs.mlb_id_cascade: 1,
     jobs.war_by_name: 1,
     jobs.war_by_stripped_key: 1,
+    jobs.war_by_truncated_key: 1,
 }
 
 
