@@ -75,6 +75,7 @@ LINKED = {
     jobs.war_by_name: 1,
     jobs.war_by_stripped_key: 1,
     jobs.war_by_truncated_key: 1,
+    jobs.war_cascade: 1,
 }
 
 
