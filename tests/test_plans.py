@@ -76,6 +76,7 @@ LINKED = {
     jobs.war_by_stripped_key: 1,
     jobs.war_by_truncated_key: 1,
     jobs.war_cascade: 1,
+    jobs.war_exact: 1,
 }
 
 
