@@ -52,6 +52,12 @@ def split_planes(sample: np.ndarray, depth: int, random: np.random.Generator) ->
     return planes
 
 
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as the rows of a matrix."""
+    values = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
 def leaf_numbers(vectors: np.ndarray, planes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The leaf that each vector falls into."""
     directions, thresholds = planes
@@ -67,23 +73,33 @@ def planted(batches, forests: dict[str, list[tuple[np.ndarray, np.ndarray]]]):
         groups = np.array(batch["group"].to_pylist(), object)
         for group in set(groups):
             rows = batch.filter(pa.array(groups == group))
-            vectors = np.array(rows["vector"].to_pylist(), float)
+            vectors = matrix(rows["vector"])
             for tree, planes in enumerate(forests[group]):
                 numbers = [pa.array(np.full(len(vectors), tree, np.int32)), pa.array(leaf_numbers(vectors, planes))]
                 yield pa.RecordBatch.from_arrays([*rows.columns, *numbers], [*rows.schema.names, "tree", "leaf"])
 
 
 def nearest_in_leaf(rows: pa.Table, k: int) -> pa.Table:
-    """The k nearest other rows of each row, by distance and then by id."""
-    rows = rows.take(np.argsort(np.array(rows["id"].to_pylist(), object), kind="stable"))
-    ids, vectors = rows["id"], np.array(rows["vector"].to_pylist(), float)
+    """The k nearest other rows of each row, by distance and then by id.
+
+    A matrix product gives all squared distances up to rounding.  Only the pairs that may be among
+    the k nearest by them are measured exactly and sorted."""
+    rows = rows.sort_by("id")
+    ids, vectors = rows["id"], matrix(rows["vector"])
+    squares, k = (vectors**2).sum(axis=1), min(k, len(vectors) - 1)
+    rounding = 1e-9 * (1 + squares.max())
     found = []
     for first in range(0, len(vectors), 128):
-        distance = np.sqrt(((vectors[first : first + 128, None] - vectors) ** 2).sum(axis=2))
-        own = np.arange(len(distance))
-        distance[own, first + own] = np.inf
-        near = np.argsort(distance, axis=1, kind="stable")[:, : min(k, len(vectors) - 1)]
-        found.append((np.repeat(first + own, near.shape[1]), near.ravel(), np.take_along_axis(distance, near, axis=1).ravel()))
+        part = vectors[first : first + 128]
+        rough = squares[first : first + 128, None] + squares - 2 * (part @ vectors.T)
+        own = np.arange(len(part))
+        rough[own, first + own] = np.inf
+        farthest = np.partition(rough, max(k - 1, 0), axis=1)[:, [max(k - 1, 0)]]
+        row, near = np.nonzero(rough <= farthest + rounding)
+        distance = np.sqrt(((part[row] - vectors[near]) ** 2).sum(axis=1))
+        order = np.lexsort((near, distance, row))
+        order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]  # row is ascending before and after
+        found.append((first + row[order], near[order], distance[order]))
     own, near, distance = (np.concatenate(x) for x in zip(*found, strict=True))
     return pa.table({"id": ids.take(pa.array(own)), "similar_id": ids.take(pa.array(near)), "distance": distance})
 
