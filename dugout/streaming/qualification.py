@@ -32,10 +32,12 @@ def written_events(spark: SparkSession, events_dir: str) -> DataFrame:
 
 def new_events(totals: DataFrame, events: DataFrame, min_games: int = 500, **rule) -> DataFrame:
     """The events of the players in ``totals`` (playerID, G_bat, G_pit, GS_pit) whose role is no longer
-    that of their last event."""
+    that of their last event.
+
+    The events are compressed so well that Spark would broadcast millions of them, hence the hint."""
     role = F.coalesce(pitcher_role(F.col("G_pit"), F.col("GS_pit"), **rule), F.when(F.col("G_bat") >= min_games, F.lit("position")))
     latest = events.groupBy("playerID").agg(F.max(F.struct("event_no", "role")).alias("last"))
-    judged = totals.select("playerID", role.alias("role")).join(latest, "playerID", "left")
+    judged = totals.select("playerID", role.alias("role")).join(latest.hint("merge"), "playerID", "left")
     return judged.where(~F.col("role").eqNullSafe(F.col("last.role"))).select(
         "playerID", (F.coalesce("last.event_no", F.lit(0)) + 1).alias("event_no"), F.col("last.role").alias("previous_role"), "role")
 
