@@ -22,7 +22,7 @@ from dugout.session import work_dir
 from dugout.sources.files import path_exists
 from dugout.sources.schemas import BATTING
 from dugout.sources.tables import table_path
-from dugout.streaming.arrivals import arriving_rows
+from dugout.streaming.arrivals import FILES_A_BATCH, arriving_rows
 
 MEASURES = ["G", "AB", "H", "HR", "BB", "HBP", "SF", "SH"]
 # Schema of the stored totals table: the running sums and the micro-batch that wrote them.
@@ -52,7 +52,7 @@ def store_batch(totals_dir: str):
 
 
 def run_stream(spark: SparkSession, source: str, checkpoint_dir: str, totals_dir: str,
-               max_files_per_trigger: int = 1) -> None:
+               max_files_per_trigger: int = FILES_A_BATCH) -> None:
     """Consume every file now available at ``source`` (a folder of Parquet files, or
     one Parquet file) and stop."""
     stream = arriving_rows(spark, source, BATTING, max_files_per_trigger)
@@ -108,7 +108,7 @@ def latest_state(spark: SparkSession, source: str) -> tuple[str, int]:
 
 
 def streaming_career_batting(spark: SparkSession, base_dir: str, source: str | None = None,
-                             state_dir: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                             state_dir: str | None = None, max_files_per_trigger: int = FILES_A_BATCH) -> DataFrame:
     """Stream the batting rows of ``source`` (default: the folder's batting table) into
     the totals table and return the current totals.
 

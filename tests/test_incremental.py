@@ -190,3 +190,16 @@ def test_qualification_changes_go_on_after_a_restart_or_a_repeated_batch(spark,
     os.makedirs(f"{state}/events/batch-000000099-broken")  # an attempt that did not finish
     repeat(totals, 99)
     assert sorted(tuple(r) for r in qualification.written_events(spark, f"{state}/events").collect()) == [*third, ("z", 1, None, "position")]
+
+
+def test_files_that_arrive_together_make_one_batch(spark, data_dir, scratch):
+    batting = read_table(spark, os.path.join(data_dir, "sf0.001"), "batting")
+    source = os.path.join(scratch, "incoming")
+    batting.repartition(5).write.parquet(source)
+    results = []
+    for name, files, batches in (("together", {}, 1), ("single", {"max_files_per_trigger": 1}, 5)):
+        totals = os.path.join(scratch, name)
+        run_stream(spark, source, os.path.join(scratch, f"{name}-checkpoint"), totals, **files)
+        assert spark.read.parquet(totals).select("batch_id").distinct().count() == batches
+        results.append(sorted(tuple(r) for r in current_totals(spark, totals).collect()))
+    assert results[0] == results[1]
