@@ -26,6 +26,7 @@ from dugout.plans.upsert import create_profile_table, current_profiles, upsert_p
 from dugout.sources.files import path_exists
 from dugout.sources.schemas import BATTING, FIELDING, PITCHING
 from dugout.sources.tables import Tables
+from dugout.streaming.arrivals import FILES_A_BATCH
 
 FACT_SCHEMAS = {"batting": BATTING, "pitching": PITCHING, "fielding": FIELDING}
 
@@ -94,7 +95,7 @@ def refresh_batch(base: Tables, arrived_dir: str, table_dir: str, rules: Rules |
 
 
 def refresh_profiles(spark: SparkSession, base: Tables, source_dir: str, state_dir: str,
-                     rules: Rules | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+                     rules: Rules | None = None, max_files_per_trigger: int = FILES_A_BATCH) -> DataFrame:
     """Consume every season-row file now available in ``source_dir`` into the profile
     table under ``state_dir`` and return the current profiles (with their owner).
 

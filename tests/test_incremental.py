@@ -15,7 +15,7 @@ from dugout.sources.schemas import PROFILE_COLUMNS
 from dugout.sources.tables import Tables, read_table
 from dugout.streaming import qualification
 from dugout.streaming.career_batting import current_totals, latest_state, run_stream, streaming_career_batting
-from dugout.streaming.profile_refresh import SEASON_ROWS, refresh_profiles
+from dugout.streaming.profile_refresh import SEASON_ROWS, as_season_rows, refresh_profiles
 
 
 def test_stream_restart_neither_loses_nor_double_counts(spark, data_dir, scratch):
@@ -203,3 +203,11 @@ def test_files_that_arrive_together_make_one_batch(spark, data_dir, scratch):
         assert spark.read.parquet(totals).select("batch_id").distinct().count() == batches
         results.append(sorted(tuple(r) for r in current_totals(spark, totals).collect()))
     assert results[0] == results[1]
+
+
+def test_season_rows_that_arrive_together_make_one_update(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    source, state = os.path.join(scratch, "arriving"), os.path.join(scratch, "state")
+    as_season_rows("batting", read_table(spark, base, "batting").limit(20)).repartition(3).write.parquet(source)
+    refresh_profiles(spark, Tables(spark, base), source, state)
+    assert spark.read.parquet(f"{state}/arrived").select("batch_id").distinct().count() == 1
