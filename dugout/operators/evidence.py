@@ -29,23 +29,55 @@ def persons(names: DataFrame, born: DataFrame, seasons: DataFrame) -> DataFrame:
     return names.join(born, "id", "left").join(gathered, "id", "left")
 
 
+def _code(kind: str, *parts: Column) -> Column:
+    """A number for the combination of ``parts``; null if one of them is."""
+    known = parts[0].isNotNull()
+    for part in parts[1:]:
+        known = known & part.isNotNull()
+    return F.when(known, F.xxhash64(F.lit(kind), *parts))
+
+
 def _keys(near_years: bool) -> Column:
-    """What two records must share to be compared: two of name, birth year and an outer team season."""
-    name, year = F.when(F.col("name") != "", F.col("name")), F.col("year").cast("string")
-    years = [(F.col("year") + i).cast("string") for i in ((-1, 0, 1) if near_years else (0,))]
-    outer = [F.to_json(F.element_at("seasons", i)) for i in (1, -1)]
-    pairs = [(name, y) for y in years] + [(first, season) for first in (name, year) for season in outer]
-    joined = [F.when(a.isNotNull() & b.isNotNull(), F.concat(F.lit(f"{kind}:"), a, F.lit("|"), b)) for kind, (a, b) in zip(
-        ["name-year"] * len(years) + ["name-first", "name-last", "year-first", "year-last"], pairs)]
-    return F.array_distinct(F.array_compact(F.array(*joined)))
+    """What two records must share to be compared: the name and a birth year or outer team season; or the
+    birth year and both outer seasons, or one of them and a word of the name.
+
+    Birth year and one season are not enough.  Teams stay as many while players grow in number, so
+    ever more players would share these, and pairs would grow with their square."""
+    name, year = F.when(F.col("name") != "", F.col("name")), F.col("year").cast("long")
+    first, last = (F.element_at("seasons", i) for i in (1, -1))
+    given, family = (F.substring_index(name, " ", i) for i in (1, -1))
+    keys = [_code("name-year", name, year + i) for i in ((-1, 0, 1) if near_years else (0,))]
+    keys += [_code("name-first", name, first), _code("name-last", name, last),
+             _code("year-outer", year, F.when(first != last, first), last),
+             _code("family-first", year, first, family), _code("family-last", year, last, family),
+             _code("given-only", year, F.when(first == last, first), given)]
+    return F.array_distinct(F.array_compact(F.array(*keys)))
+
+
+def _alone(rows: DataFrame) -> DataFrame:
+    """(id, key) of those with a single team season that nobody else born in their year has as the only one.
+
+    Without a name in common, such records can still be linked.  Where several share year and season,
+    they are equally good partners, and none of them could pass one half."""
+    year, season = F.col("year").cast("long"), F.element_at("seasons", 1)
+    single = rows.where(F.size("seasons") == 1).select("id", _code("alone", year, season).alias("key"))
+    held = single.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
+    return held.where("n = 1").select("id", "key")
 
 
 def compared_pairs(players: DataFrame, foreign: DataFrame) -> DataFrame:
-    """(playerID, foreign_ID, and a level for each of FIELDS) of the pairs that share a key; null if one side is unknown."""
-    sides = []
+    """(playerID, foreign_ID, and a level for each of FIELDS) of the pairs that share a key; null if one side is unknown.
+
+    Pairs are found by IDs and keys alone; what is compared joins them afterwards.  The joins are asked for by
+    a hint, as the optimizer takes the keys to be as small as the compressed files they come from."""
+    season_codes = F.transform("seasons", lambda s: F.xxhash64(s["season"].cast("long"), s["team"]))
+    sides, keys = [], []
     for side, rows, near in (("p", players, True), ("f", foreign, False)):
-        rows = rows.withColumn("seasons", F.when(F.size("seasons") > 0, F.col("seasons")))
-        sides.append(rows.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "name", "year", "seasons")], F.explode(_keys(near)).alias("key")))
+        rows = stored(rows.withColumn("seasons", F.when(F.size("seasons") > 0, season_codes)), "persons")
+        shared = rows.select("id", F.explode(_keys(near)).alias("key")).unionByName(_alone(rows))
+        keys.append(shared.withColumnRenamed("id", f"{side}_id"))
+        sides.append(rows.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "name", "year", "seasons")]))
+    met = keys[0].join(keys[1].hint("merge"), "key").select("p_id", "f_id").distinct()
     name = F.when((F.col("p_name") != "") & (F.col("f_name") != ""), F.when(F.col("p_name") == F.col("f_name"), 2)
                   .when(F.levenshtein("p_name", "f_name", 2) >= 0, 1).otherwise(0))
     apart = F.abs(F.col("p_year") - F.col("f_year"))
@@ -53,8 +85,8 @@ def compared_pairs(players: DataFrame, foreign: DataFrame) -> DataFrame:
     share = F.size(F.array_intersect("p_seasons", "f_seasons")) / F.least(F.size("p_seasons"), F.size("f_seasons"))
     season = F.when(share >= 0.8, 3).when(share >= 0.4, 2).when(share > 0, 1).when(share == 0, 0)
     levels = dict(zip(FIELDS, (name, birth, F.when(F.col("p_seasons").isNotNull() & F.col("f_seasons").isNotNull(), season))))
-    met = sides[0].join(sides[1], "key")
-    return met.select(F.col("p_id").alias("playerID"), F.col("f_id").alias("foreign_ID"), *[c.alias(n) for n, c in levels.items()]).distinct()
+    pairs = met.join(sides[0].hint("merge"), "p_id").join(sides[1].hint("merge"), "f_id")
+    return pairs.select(F.col("p_id").alias("playerID"), F.col("f_id").alias("foreign_ID"), *[c.alias(n) for n, c in levels.items()])
 
 
 def agreement_weights(patterns: list[tuple], rounds: int = 200) -> tuple[float, dict[str, list[float]]]:

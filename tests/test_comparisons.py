@@ -86,6 +86,19 @@ def test_equal_rivals_leave_no_likely_link(spark):
     assert evidence.scored_links(person([]), person(twins)).count() == 0
 
 
+def test_players_of_one_team_and_birth_year_are_not_all_compared(spark):
+    ids = [f"p{i:02d}" for i in range(40)]
+    rows = [(i, "X", 1900) for i in ids] + [(i, f"T{n}", 1901) for n, i in enumerate(ids)] + [("only", "Y", 1900)]
+    seasons = spark.createDataFrame(rows, "id string, team string, season long")
+
+    def side(word):  # no name has a word in common with one of the other side
+        names = spark.createDataFrame([(i, f"{i}{word} {word}{i}") for i in [*ids, "only"]], "id string, name string")
+        return evidence.persons(names, names.select("id", F.lit(1880).cast("long").alias("year")), seasons)
+
+    pairs = evidence.compared_pairs(side("a"), side("b"))
+    assert {tuple(r) for r in pairs.select("playerID", "foreign_ID").collect()} == {(i, i) for i in [*ids, "only"]}
+
+
 def distances(members, start):
     """Breadth-first search over a dictionary."""
     teams, found, here = collections.defaultdict(set), {start: 0}, [start]
