@@ -54,9 +54,18 @@ def current_profiles(spark: SparkSession, table_dir: str, below: int | None = No
     return latest.select("id", "_r.*").where(~F.col("deleted")).drop("deleted")
 
 
+def _owned_profiles(build: CareerBuild) -> DataFrame:
+    """The build's profiles with their owners.  The pool's rows are written to a work folder first, since
+    profiles, two-way copies and the search for deleted rows all start from them."""
+    build.pool_rows = stored(build.pool_rows, "pool_rows")
+    return build.owned_profiles
+
+
 def create_profile_table(build: CareerBuild, table_dir: str) -> None:
-    """Write the build's profiles as version 0 of a new table."""
-    _write_version(build.owned_profiles.withColumn("deleted", F.lit(False)), table_dir, 0)
+    """Write the build's profiles as version 0 of a new table.  ``build.candidates`` then holds the stored
+    match candidates, which updates can take over."""
+    build.store_candidates()
+    _write_version(_owned_profiles(build).withColumn("deleted", F.lit(False)), table_dir, 0)
 
 
 def compact_profile_table(spark: SparkSession, table_dir: str, new_dir: str) -> None:
@@ -93,33 +102,40 @@ def restricted_to(full: Tables, touched: DataFrame) -> Tables:
 
 
 def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched: DataFrame,
-                    rules: Rules | None = None, version: int | None = None) -> None:
+                    rules: Rules | None = None, version: int | None = None,
+                    candidates: DataFrame | None = None) -> None:
     """Bring the stored table to the profiles of ``full`` for the touched players.
 
     full: the complete inputs after the new rows arrived; touched: (playerID) of the
     players with new rows; version: the version to write (default: one past the
     latest).  Writing a given version again replaces it, which makes an update that
-    is retried under the same version idempotent.
+    is retried under the same version idempotent.  candidates: the match candidates of a
+    build over the same value tables; without them they are derived from those tables again.
 
     If ``full`` is a ``PlayerParts``, only the parts of the touched players are read. While
     the touched IDs are few enough to broadcast, the facts are not shuffled before they are summed.
     """
     restricted = restricted_to(full, touched)
-    fresh = CareerBuild(spark, full.base_dir, rules, tables=restricted).owned_profiles
     if version is None:
         version = latest_version(spark, table_dir) + 1
-    # A retry must see the rows that its first try deleted, so its own version is left out.
-    before = current_profiles(spark, table_dir, below=version).join(
-        touched.select(F.col("playerID").alias("owner")), "owner", "left_semi")
-    gone = before.join(fresh.select("id"), "id", "left_anti").select(
-        *[F.col(c) for c in PROFILE_COLUMNS], "owner")
-    rows = fresh.withColumn("deleted", F.lit(False)).unionByName(gone.withColumn("deleted", F.lit(True)))
     # Spark compares the partitionings of a union's sides, which fails when adaptive execution has
     # coalesced the two sides of a join below it differently, as it does for a few players.
     setting = "spark.sql.unionOutputPartitioning"
     usual = spark.conf.get(setting, "true")
     spark.conf.set(setting, "false")
     try:
+        build = CareerBuild(spark, full.base_dir, rules, tables=restricted)
+        if candidates is None:
+            build.store_candidates()
+        else:
+            build.candidates = candidates
+        fresh = _owned_profiles(build)
+        # A retry must see the rows that its first try deleted, so its own version is left out.
+        before = current_profiles(spark, table_dir, below=version).join(
+            touched.select(F.col("playerID").alias("owner")), "owner", "left_semi")
+        gone = before.join(fresh.select("id"), "id", "left_anti").select(
+            *[F.col(c) for c in PROFILE_COLUMNS], "owner")
+        rows = fresh.withColumn("deleted", F.lit(False)).unionByName(gone.withColumn("deleted", F.lit(True)))
         _write_version(rows, table_dir, version)
     finally:
         spark.conf.set(setting, usual)
