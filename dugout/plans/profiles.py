@@ -62,6 +62,7 @@ def build_and_write(spark: SparkSession, base_dir: str, output_dir: str, rules:
     are recomputed from their lineage.
     """
     b = CareerBuild(spark, base_dir, rules, tables)
+    b.store_candidates()
     shared = [df.persist(StorageLevel.MEMORY_AND_DISK)
               for df in (b.bat_levels, b.pit_levels, b.careers, b.cascade, b.assembled)]
     try:
