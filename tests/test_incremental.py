@@ -61,6 +61,16 @@ def test_upsert_by_key_equals_clean_build(spark, data_dir, scratch):
     assert sorted(tuple(r) for r in got.select(*want.columns).collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_an_update_can_take_over_the_match_candidates(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    full, build, table = Tables(spark, base), CareerBuild(spark, base), os.path.join(scratch, "profiles")
+    create_profile_table(build, table)
+    no_values = {name: getattr(full, name).limit(0) for name in ("war_bat", "war_pit")}
+    upsert_profiles(spark, table, Tables(spark, base, no_values), touched_players([full.batting]), candidates=build.candidates)
+    got = current_profiles(spark, table).select(*PROFILE_COLUMNS)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, CareerBuild(spark, base).profiles.collect()))
+
+
 def test_profile_refresh_survives_an_empty_first_file(spark, data_dir, scratch):
     base = os.path.join(data_dir, "sf0.001")
     source = os.path.join(scratch, "arriving")
