@@ -55,14 +55,13 @@ def _keys(near_years: bool) -> Column:
 
 
 def _alone(rows: DataFrame) -> DataFrame:
-    """(id, key) of those with a single team season that nobody else born in their year has as the only one.
-
-    Without a name in common, such records can still be linked.  Where several share year and season,
-    they are equally good partners, and none of them could pass one half."""
-    year, season = F.col("year").cast("long"), F.element_at("seasons", 1)
-    single = rows.where(F.size("seasons") == 1).select("id", _code("alone", year, season).alias("key"))
-    held = single.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
-    return held.where("n = 1").select("id", "key")
+    """(id, key) of those whose first or last team season nobody else born in their year has as such.
+
+    So records can be linked that have no word of the name in common, at most one pair for each key."""
+    year = F.col("year").cast("long")
+    ends = [_code(kind, year, F.element_at("seasons", i)) for kind, i in (("alone-first", 1), ("alone-last", -1))]
+    shared = rows.select("id", F.explode(F.array_compact(F.array(*ends))).alias("key"))
+    return shared.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1").select("id", "key")
 
 
 def compared_pairs(players: DataFrame, foreign: DataFrame) -> DataFrame:
