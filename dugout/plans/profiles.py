@@ -56,15 +56,16 @@ def build_and_write(spark: SparkSession, base_dir: str, output_dir: str, rules:
                     tables: Tables | None = None) -> None:
     """Compute the profiles, write them as JSON lines, and write the reports beside them.
 
-    The tables shared by the profile and the reports (the team-level fact aggregates,
-    the per-player careers, the linkage result and the assembled pool) are persisted for the duration of the
+    The tables shared by the profile and the reports (the per-player careers, the linkage
+    result and the assembled pool) are persisted for the duration of the
     job, in memory spilling to disk, and released afterwards; a lost executor's blocks
     are recomputed from their lineage.
     """
     b = CareerBuild(spark, base_dir, rules, tables)
     b.store_candidates()
+    b.pool_cascade = b.cascade  # the match report needs every player's links
     shared = [df.persist(StorageLevel.MEMORY_AND_DISK)
-              for df in (b.bat_levels, b.pit_levels, b.careers, b.cascade, b.assembled)]
+              for df in (b.careers, b.cascade, b.assembled)]
     try:
         files.write_json_lines(b.profiles.select(*schemas.PROFILE_COLUMNS), output_dir)
         reports = reports_dir(output_dir)

@@ -44,19 +44,26 @@ def stored_versions(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(STORED).parquet(table_dir)
 
 
-def current_profiles(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame:
-    """Latest live row per id, with its owner; only versions below ``below`` if given."""
+def current_profiles(spark: SparkSession, table_dir: str, below: int | None = None,
+                     owners: DataFrame | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Latest live row per id, with its owner; only versions below ``below`` if given.
+
+    owners: (owner) of the players whose rows are wanted; columns: the fields wanted beside the id.
+    What is not wanted is left out before the versions of an id are brought together."""
     versions = stored_versions(spark, table_dir)
     if below is not None:
         versions = versions.where(F.col("version") < below)
-    payload = [c for c in versions.columns if c not in ("id", "version")]
+    if owners is not None:
+        versions = versions.join(owners, "owner", "left_semi")
+    payload = [c for c in versions.columns if c not in ("id", "version")] if columns is None else [*columns, "deleted"]
     latest = versions.groupBy("id").agg(F.max_by(F.struct(*payload), "version").alias("_r"))
     return latest.select("id", "_r.*").where(~F.col("deleted")).drop("deleted")
 
 
 def _owned_profiles(build: CareerBuild) -> DataFrame:
-    """The build's profiles with their owners.  The pool's rows are written to a work folder first, since
-    profiles, two-way copies and the search for deleted rows all start from them."""
+    """The build's profiles with their owners.  The pool's careers and rows are written to work folders first,
+    since linkage, profiles, two-way copies and the search for deleted rows all start from them."""
+    build.store_pool_careers()
     build.pool_rows = stored(build.pool_rows, "pool_rows")
     return build.owned_profiles
 
@@ -93,9 +100,8 @@ def touched_players(new_rows: list[DataFrame]) -> DataFrame:
     return ids.distinct()
 
 
-def restricted_to(full: Tables, touched: DataFrame) -> Tables:
-    """``full`` with only the touched players' rows in the per-player tables."""
-    players = stored(touched.select("playerID").distinct(), "touched_players")
+def restricted_to(full: Tables, players: DataFrame) -> Tables:
+    """``full`` with only the rows of ``players`` (playerID) in the per-player tables."""
     near, few = full.holding(players), small_side(players)
     own = {name: getattr(near, name).join(few, "playerID", "left_semi") for name in PER_PLAYER_TABLES}
     return Tables(full.spark, full.base_dir, {**near.overrides, **own})
@@ -115,7 +121,8 @@ def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched:
     If ``full`` is a ``PlayerParts``, only the parts of the touched players are read. While
     the touched IDs are few enough to broadcast, the facts are not shuffled before they are summed.
     """
-    restricted = restricted_to(full, touched)
+    players = stored(touched.select("playerID").distinct(), "touched_players")
+    restricted = restricted_to(full, players)
     if version is None:
         version = latest_version(spark, table_dir) + 1
     # Spark compares the partitionings of a union's sides, which fails when adaptive execution has
@@ -131,8 +138,8 @@ def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched:
             build.candidates = candidates
         fresh = _owned_profiles(build)
         # A retry must see the rows that its first try deleted, so its own version is left out.
-        before = current_profiles(spark, table_dir, below=version).join(
-            touched.select(F.col("playerID").alias("owner")), "owner", "left_semi")
+        owners = small_side(players.select(F.col("playerID").alias("owner")))
+        before = current_profiles(spark, table_dir, below=version, owners=owners)
         gone = before.join(fresh.select("id"), "id", "left_anti").select(
             *[F.col(c) for c in PROFILE_COLUMNS], "owner")
         rows = fresh.withColumn("deleted", F.lit(False)).unionByName(gone.withColumn("deleted", F.lit(True)))

@@ -1,8 +1,10 @@
 """Operators on small hand-built tables that exercise the rules one at a time."""
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from dugout.operators import biography, careers, cohorts, corrections, honours, linkage, positions, ranking, teams
+from dugout.session import is_bounded
 from dugout.sources import schemas
 
 
@@ -281,3 +283,18 @@ def test_empty_key_players_match_through_the_bounded_broadcast(spark):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == brute
     assert len(brute) == 202
     assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_foreign_summary_takes_the_first_name_and_id_over_rows_that_differ(spark):
+    war = spark.createDataFrame(
+        [("a", None, None, 0.1, 1), ("a", "Ann B", 7, 0.2, 3), ("a", "ANN B", None, None, 2),
+         ("a", "Ann B", 7, 0.3, 5), ("a", "Ann B", 8, 0.1, 4), ("b", "Bo", None, None, 6)],
+        "player_ID string, name_common string, mlb_ID long, WAR double, line_no long")
+    got = {r.player_ID: tuple(r)[1:] for r in linkage.foreign_summary(war).collect()}
+    assert got == {"a": (0.7, "ANN B", None, None, 1, 7, 3, 5), "b": (0.0, "Bo", "Bo", None, 6, None, None, 1)}
+
+
+def test_a_short_list_of_corrections_is_known_to_be_small(spark):
+    fixes = corrections.pairs_frame(spark, [("a", 9)], "playerID", "mlbID", LongType())
+    assert is_bounded(fixes) and fixes.collect() == [("a", 9, 0)]
+    assert corrections.pairs_frame(spark, [], "playerID", "mlbID", LongType()).count() == 0

@@ -85,3 +85,14 @@ def test_linking_broadcasts_only_the_candidates_of_the_empty_key(spark, data_dir
     """Whatever the files' sizes, the players' keys never pass through the driver."""
     plan = query(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastExchange") == LINKED[query]
+
+
+def test_profiles_start_from_stored_careers_and_link_only_the_pool(spark, data_dir):
+    build = CareerBuild(spark, os.path.join(data_dir, "sf0.001"))
+    build.store_pool_careers()
+    plan = build.profiles._jdf.queryExecution().executedPlan().toString()
+    assert "fielding.parquet" in plan
+    assert "batting.parquet" not in plan and "pitching.parquet" not in plan  # season rows are summed once
+    links = build.pool_cascade
+    want = build.cascade.join(build.pool.select("playerID"), "playerID", "left_semi").select(*links.columns)
+    assert sorted(map(repr, links.collect())) == sorted(map(repr, want.collect()))
