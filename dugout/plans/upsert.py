@@ -100,8 +100,12 @@ def touched_players(new_rows: list[DataFrame]) -> DataFrame:
     return ids.distinct()
 
 
-def restricted_to(full: Tables, players: DataFrame) -> Tables:
-    """``full`` with only the rows of ``players`` (playerID) in the per-player tables."""
+def restricted_to(full: Tables, touched: DataFrame) -> Tables:
+    """``full`` with only the touched players' rows in the per-player tables."""
+    return _holding_only(full, stored(touched.select("playerID").distinct(), "touched_players"))
+
+
+def _holding_only(full: Tables, players: DataFrame) -> Tables:
     near, few = full.holding(players), small_side(players)
     own = {name: getattr(near, name).join(few, "playerID", "left_semi") for name in PER_PLAYER_TABLES}
     return Tables(full.spark, full.base_dir, {**near.overrides, **own})
@@ -122,7 +126,7 @@ def upsert_profiles(spark: SparkSession, table_dir: str, full: Tables, touched:
     the touched IDs are few enough to broadcast, the facts are not shuffled before they are summed.
     """
     players = stored(touched.select("playerID").distinct(), "touched_players")
-    restricted = restricted_to(full, players)
+    restricted = _holding_only(full, players)
     if version is None:
         version = latest_version(spark, table_dir) + 1
     # Spark compares the partitionings of a union's sides, which fails when adaptive execution has
